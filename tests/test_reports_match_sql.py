@@ -35,6 +35,7 @@ CASES = [
     (tr.payment_rate_by_make, tr.PAYMENT_RATE_BY_MAKE_SQL),
     (tr.unpaid_revenue_by_year, tr.UNPAID_REVENUE_BY_YEAR_SQL),
     (tr.unpaid_revenue_by_area, tr.UNPAID_REVENUE_BY_AREA_SQL),
+    (tr.fill_unknown_categories, tr.FILL_UNKNOWN_CATEGORIES_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),

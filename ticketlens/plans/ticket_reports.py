@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import count_where, is_bad_zip, rate, share_or_null
-from ticketlens.operators.cleaning import collapse_rare, distinct_tickets, study_tickets
+from ticketlens.operators.cleaning import collapse_rare, distinct_tickets, fill_unknown, study_tickets
 from ticketlens.operators.ranking import top_k, with_rank
 from ticketlens.operators.summaries import (
     approx_profile,
@@ -26,7 +26,7 @@ from ticketlens.operators.summaries import (
     sketch_distinct,
     value_counts,
 )
-from ticketlens.schema import TICKET_COLUMNS
+from ticketlens.schema import CATEGORICAL_FEATURES, TICKET_COLUMNS
 from ticketlens.sources.storage import cache_path
 from ticketlens.sources.tables import load_or_compute, read_table
 
@@ -466,3 +466,15 @@ SELECT community_area_name, sum(CASE WHEN target = 'Unpaid' THEN 1 ELSE 0 END)::
        sum(CASE WHEN target = 'Unpaid' THEN coalesce(fine_level2_amount, 0) ELSE 0 END)::DOUBLE
          / count(DISTINCT year) AS revenue_per_year
 FROM ({STUDY_SQL}) GROUP BY community_area_name"""
+
+
+def fill_unknown_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each study ticket's six categorical columns as text, missing values as Unknown
+    (empty strings stay; the zip is not cleaned here)."""
+    cols = list(CATEGORICAL_FEATURES)
+    return fill_unknown(_study(spark, base_dir, *cols), cols).select("ticket_number", *cols)
+
+
+FILL_UNKNOWN_CATEGORIES_SQL = f"""
+SELECT ticket_number, {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'Unknown') AS {c}" for c in CATEGORICAL_FEATURES)}
+FROM ({STUDY_SQL})"""
