@@ -15,12 +15,16 @@ HEARING_REQUEST = "Hearing Req"
 
 
 def distinct_tickets(df: DataFrame, key: str = "ticket_number") -> DataFrame:
-    """One row per ticket. Rows sharing a ticket number are exact copies, so any one is kept.
+    """One row per ticket. Rows sharing a ticket number are exact copies of each other.
 
-    Project the needed columns before calling this: the de-duplication is a shuffle on the
-    key, and only the columns still referenced travel through it.
+    Because copies are identical, a ``distinct`` over the projected columns (which must
+    include ``key``) keeps exactly one row per ticket. It plans as a hash aggregate with
+    map-side combine; ``dropDuplicates([key])`` would need sort-based aggregation for its
+    string buffers. Project the needed columns first: only they travel through the shuffle.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} must be among the columns to de-duplicate on")
+    return df.distinct()
 
 
 def derive_target(df: DataFrame, queue: str = "ticket_queue", name: str = "target") -> DataFrame:

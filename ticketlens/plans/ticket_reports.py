@@ -420,8 +420,14 @@ FROM ({STUDY_SQL}) GROUP BY hour"""
 
 def payment_rate_by_make(spark: SparkSession, base_dir: str, min_count: int = 50) -> DataFrame:
     """Study tickets and Payment Rate per make, rare makes folded into OTHER."""
-    folded = collapse_rare(_study(spark, base_dir, "vehicle_make"), "vehicle_make", min_count, out="make")
-    return _rates_by(folded, ["make"]).select("make", "tickets", "payment_rate")
+    # Aggregate per exact make first, then fold rare makes at the aggregate level: one scan
+    # and one shuffle of narrow rows, no join back to the ticket rows.
+    per_make = _study(spark, base_dir, "vehicle_make").groupBy("vehicle_make").agg(
+        F.count(F.lit(1)).alias("n"), count_where(F.col("ticket_queue") == "Paid").alias("paid"))
+    make = (F.when(F.col("vehicle_make").isNull(), F.lit(None).cast("string"))
+            .when(F.col("n") >= min_count, F.col("vehicle_make")).otherwise(F.lit("OTHER")))
+    folded = per_make.groupBy(make.alias("make")).agg(F.sum("n").alias("tickets"), F.sum("paid").alias("paid"))
+    return folded.select("make", "tickets", rate(F.col("paid"), F.col("tickets")).alias("payment_rate"))
 
 
 PAYMENT_RATE_BY_MAKE_SQL = f"""
