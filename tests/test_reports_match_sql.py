@@ -36,6 +36,9 @@ CASES = [
     (tr.unpaid_revenue_by_year, tr.UNPAID_REVENUE_BY_YEAR_SQL),
     (tr.unpaid_revenue_by_area, tr.UNPAID_REVENUE_BY_AREA_SQL),
     (tr.fill_unknown_categories, tr.FILL_UNKNOWN_CATEGORIES_SQL),
+    (tr.unpaid_revenue_by_violation, tr.UNPAID_REVENUE_BY_VIOLATION_SQL),
+    (tr.repeat_offender_areas, tr.REPEAT_OFFENDER_AREAS_SQL),
+    (tr.queue_delay_by_year, tr.QUEUE_DELAY_BY_YEAR_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),

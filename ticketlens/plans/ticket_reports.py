@@ -484,3 +484,74 @@ def fill_unknown_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 FILL_UNKNOWN_CATEGORIES_SQL = f"""
 SELECT ticket_number, {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'Unknown') AS {c}" for c in CATEGORICAL_FEATURES)}
 FROM ({STUDY_SQL})"""
+
+
+def unpaid_revenue_by_violation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per violation: Unpaid study tickets, their penalty fines, and each violation's share
+    of all uncollected penalty fines, ranked by revenue (most first)."""
+    agg = _study(spark, base_dir, "violation_description", "fine_level2_amount").groupBy(
+        "violation_description").agg(F.count(F.lit(1)).alias("tickets"), *_unpaid_columns())
+    total = F.sum("unpaid_revenue").over(Window.partitionBy())
+    shared = agg.withColumn("revenue_share", rate(F.col("unpaid_revenue"), total))
+    ranked = with_rank(shared, [F.col("unpaid_revenue").desc(), F.col("violation_description").asc_nulls_last()])
+    return ranked.select("rank", "violation_description", "tickets", "unpaid_tickets", "unpaid_revenue", "revenue_share")
+
+
+UNPAID_REVENUE_BY_VIOLATION_SQL = f"""
+WITH a AS (SELECT violation_description, count(*)::BIGINT AS tickets,
+                  sum(CASE WHEN target = 'Unpaid' THEN 1 ELSE 0 END)::BIGINT AS unpaid_tickets,
+                  sum(CASE WHEN target = 'Unpaid' THEN coalesce(fine_level2_amount, 0) ELSE 0 END)::DECIMAL(22,2)
+                    AS unpaid_revenue
+           FROM ({STUDY_SQL}) GROUP BY violation_description)
+SELECT row_number() OVER (ORDER BY unpaid_revenue DESC, violation_description ASC NULLS LAST)::INTEGER AS rank,
+       violation_description, tickets, unpaid_tickets, unpaid_revenue,
+       unpaid_revenue::DOUBLE / NULLIF(sum(unpaid_revenue) OVER (), 0)::DOUBLE AS revenue_share
+FROM a"""
+
+
+def repeat_offender_areas(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """Where the k most-ticketed plates are ticketed: tickets and Payment Rate per plate and
+    area (NULL area a group).
+
+    The k plates come from a top-k over plate counts (k rows) and are semi-joined back,
+    so only their tickets reach the second aggregation.
+    """
+    rows = _distinct(spark, base_dir, "license_plate_number", AREA, "ticket_queue")
+    counts = group_counts(rows.select("license_plate_number"), "license_plate_number")
+    order = [F.col("count").desc(), F.col("license_plate_number").asc_nulls_last()]
+    top = top_k(counts, order, k).select("rank", F.col("license_plate_number").alias("_plate"))
+    mine = rows.join(top, F.col("license_plate_number").eqNullSafe(F.col("_plate")), "inner")
+    return mine.groupBy("rank", "license_plate_number", AREA).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        rate(count_where(F.col("ticket_queue") == "Paid"), F.count("ticket_queue")).alias("payment_rate"))
+
+
+REPEAT_OFFENDER_AREAS_SQL = f"""
+WITH t AS ({DISTINCT_TICKETS_SQL}),
+top AS (SELECT row_number() OVER (ORDER BY n DESC, license_plate_number ASC NULLS LAST)::INTEGER AS rank, license_plate_number
+        FROM (SELECT license_plate_number, count(*) AS n FROM t GROUP BY license_plate_number)
+        ORDER BY n DESC, license_plate_number ASC NULLS LAST LIMIT 20)
+SELECT top.rank, top.license_plate_number, t.community_area_name, count(*)::BIGINT AS tickets,
+       sum(CASE WHEN t.ticket_queue = 'Paid' THEN 1 ELSE 0 END)::DOUBLE / NULLIF(count(t.ticket_queue), 0) AS payment_rate
+FROM t JOIN top ON t.license_plate_number IS NOT DISTINCT FROM top.license_plate_number
+GROUP BY top.rank, top.license_plate_number, t.community_area_name"""
+
+
+def queue_delay_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long fines take to reach their queue: per issue year and queue, tickets with
+    both times, and the mean, least and greatest days from issue to queue entry."""
+    rows = _distinct(spark, base_dir, "year", "ticket_queue", "issue_date", "ticket_queue_date")
+    timed = rows.where(F.col("issue_date").isNotNull() & F.col("ticket_queue_date").isNotNull())
+    days = F.timestamp_diff("SECOND", F.col("issue_date"), F.col("ticket_queue_date")) / F.lit(86400.0)
+    return timed.withColumn("_days", days).groupBy("year", "ticket_queue").agg(
+        F.count(F.lit(1)).alias("tickets"), F.avg("_days").alias("mean_days"),
+        F.min("_days").alias("min_days"), F.max("_days").alias("max_days"))
+
+
+QUEUE_DELAY_BY_YEAR_SQL = f"""
+SELECT year, ticket_queue, count(*)::BIGINT AS tickets,
+       avg(date_diff('second', issue_date, ticket_queue_date) / 86400.0) AS mean_days,
+       min(date_diff('second', issue_date, ticket_queue_date) / 86400.0) AS min_days,
+       max(date_diff('second', issue_date, ticket_queue_date) / 86400.0) AS max_days
+FROM ({DISTINCT_TICKETS_SQL}) WHERE issue_date IS NOT NULL AND ticket_queue_date IS NOT NULL
+GROUP BY year, ticket_queue"""
