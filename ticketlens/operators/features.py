@@ -92,9 +92,15 @@ def assemble(encoded: DataFrame, feature_cols: Sequence[str] = FEATURE_COLUMNS,
     return encoded.select(key, F.array(*parts).alias("features"), label_column().alias("label"))
 
 
-def feature_matrix(tickets: DataFrame, fraction: float = 0.07, seed: int = 0) -> DataFrame:
-    """The unscaled feature matrix with labels for every model row."""
+def feature_matrix(tickets: DataFrame, fraction: float = 0.07, seed: int = 0, materialize: bool = True) -> DataFrame:
+    """The unscaled feature matrix with labels for every model row.
+
+    The model rows feed both the code tables and the encoding joins; with ``materialize``
+    they are checkpointed once to the shared folder instead of being derived twice.
+    """
     rows = model_rows(tickets, fraction, seed)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     return assemble(encode(rows, category_codes(rows)))
 
 
