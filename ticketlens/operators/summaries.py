@@ -150,13 +150,15 @@ def exact_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     ).withColumn("has_nulls", F.col("null_count") > 0)
 
 
-def sketch_distinct(col: Column, lg_k: int = 14) -> Column:
+def sketch_distinct(col: Column, lg_k: int = 14, text: bool = True) -> Column:
     """Estimated number of distinct non-NULL values from a mergeable HLL sketch.
 
     The sketch stays in exact coupon mode for small domains (hundreds of values) and
-    is about 8 KB per group, with a relative standard error near 1% beyond that.
+    is about 8 KB per group, with a relative standard error near 1% beyond that. The
+    sketch skips empty strings, so text values get a one-character prefix first.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    value = F.concat(F.lit("v"), col.cast("string")) if text else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_profile(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
@@ -168,10 +170,9 @@ def approx_profile(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
     cols = list(cols or df.columns)
     aggs = []
     for c in cols:
-        dtype = dict(df.dtypes)[c]
-        value = F.col(c) if dtype in ("string", "int", "bigint") else F.col(c).cast("string")
+        integral = dict(df.dtypes)[c] in ("int", "bigint")
         aggs.append(F.struct(F.lit(c).alias("column_name"),
-                             sketch_distinct(value, lg_k).alias("approx_distinct"),
+                             sketch_distinct(F.col(c), lg_k, text=not integral).alias("approx_distinct"),
                              count_where(F.col(c).isNull()).alias("null_count")))
     one_row = df.agg(F.array(*aggs).alias("profile"))
     return (one_row.select(F.inline("profile"))

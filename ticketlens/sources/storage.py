@@ -60,7 +60,12 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+# Bumped whenever the layout of saved results changes, so older saved results are not reused.
+RESULT_FORMAT = "2"
+
+
 def cache_path(spark: SparkSession, name: str, *inputs: str) -> str:
     """Stable location of a cached result of ``name`` computed from ``inputs``."""
-    key = hashlib.sha1("|".join(input_signature(spark, i) for i in inputs).encode()).hexdigest()[:20]
+    parts = [RESULT_FORMAT, *(input_signature(spark, i) for i in inputs)]
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
     return "/".join([shared_dir(spark), "ticketlens", "results", name, key])

@@ -49,14 +49,17 @@ def read_sample_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a headed CSV with no index column; NULL is written as \\N, so '' stays ''."""
-    df.write.mode(mode).option("header", True).option("nullValue", CSV_NULL).csv(path)
+    """Write a headed CSV with no index column; NULL is written as \\N, so '' stays '', and
+    leading or trailing blanks are kept (Spark trims them by default when writing)."""
+    (df.write.mode(mode).option("header", True).option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV written by :func:`write_csv` with its known schema."""
     return (spark.read.schema(schema).option("header", True)
-            .option("nullValue", CSV_NULL).option("emptyValue", "").csv(path))
+            .option("nullValue", CSV_NULL).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def load_or_compute(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
