@@ -24,8 +24,9 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
-def test_model_job_matches_reference_sql(spark, job, sql):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_model_job_matches_reference_sql(spark, job, sql, tables):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert_same_rows(job(spark, base), base, sql)
 
 

@@ -59,13 +59,15 @@ def _nearest_in_block(k: int, chunk: int):
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 50_000,
-                 chunk: int = 512, key: str = "ticket_number") -> DataFrame:
+                 chunk: int = 128, key: str = "ticket_number") -> DataFrame:
     """Predict each test row from its k nearest training rows (Euclidean distance).
 
     Ties in distance go to the lower training key. If any neighbour is at distance 0 only
     those vote, one vote each; otherwise each votes 1/distance. The class with the
     largest total wins, ties to the lower label. ``block_rows`` bounds the rows of each
-    side in one task; the row counts that size the blocks are one small aggregate.
+    side in one task and ``chunk`` the test rows whose distances are held at once
+    (chunk x block_rows doubles, about 50 MB by default); the row counts that size the
+    blocks are one small aggregate.
     """
     sizes = train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t"))) \
         .agg(F.sum("t").alias("train"), F.sum(1 - F.col("t")).alias("test")).collect()[0]

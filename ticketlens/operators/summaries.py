@@ -177,3 +177,13 @@ def approx_profile(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
     one_row = df.agg(F.array(*aggs).alias("profile"))
     return (one_row.select(F.inline("profile"))
             .withColumn("has_nulls", F.col("null_count") > 0))
+
+
+def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
+    """Per-column distinct count and NULL count: exact (a shuffle of distinct values) or
+    estimated from sketches in a single scan."""
+    if exact:
+        return exact_profile(df, cols).select("column_name", F.col("distinct_count").cast("double").alias("distinct"),
+                                              "null_count", "has_nulls")
+    return approx_profile(df, cols).select("column_name", F.col("approx_distinct").alias("distinct"),
+                                           "null_count", "has_nulls")

@@ -340,11 +340,17 @@ FROM (SELECT community_area_name,
       FROM ({STUDY_SQL}) WHERE community_area_name IS NOT NULL GROUP BY community_area_name)"""
 
 
-def top_violations_by_payment_rate(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+def top_violations_by_payment_rate(spark: SparkSession, base_dir: str, k: int = 15,
+                                   missing_as_zero: bool = False) -> DataFrame:
     """The last k violations in ascending order of Paid share (never-paid ones sort last),
-    listed ascending. Taken as the first k of the reversed order, then renumbered."""
+    listed ascending. Taken as the first k of the reversed order, then renumbered.
+
+    With ``missing_as_zero`` a never-paid violation has share 0 and sorts first instead.
+    """
     key = "violation_description"
     shares = _paid_share(_study(spark, base_dir, key), key)
+    if missing_as_zero:
+        shares = shares.withColumn("paid_share", F.coalesce(F.col("paid_share"), F.lit(0.0)))
     reverse = [F.col("paid_share").desc_nulls_first(), F.col(key).asc()]
     tail = top_k(shares, reverse, k, name="_from_end")
     ranked = tail.withColumn("rank", (F.count(F.lit(1)).over(Window.partitionBy()) + 1 - F.col("_from_end")).cast("int"))
