@@ -95,16 +95,21 @@ def yearly_rate_trend(extract: DataFrame, years: DataFrame, measures: DataFrame)
     return long.join(order, "measure", "inner").select("year", "measure", "measure_position", "value")
 
 
-def lowest_payment_areas(extract: DataFrame, listed: DataFrame, year: DataFrame, k: int = 33,
+def lowest_payment_areas(extract: DataFrame, listed: DataFrame | None, year: DataFrame | None, k: int = 33,
                          filter_first: bool = False) -> DataFrame:
     """The k listed areas with the lowest Payment Rate, shown with their rate in one year.
 
     By default the k areas are picked over all years and the year only changes the rates
     shown and their order; picked areas with no rows that year drop out. With
-    ``filter_first`` the k are picked on that year's rows. ``year`` has one integer column.
+    ``filter_first`` the k are picked on that year's rows. ``year`` has one integer column
+    ``year``; ``None`` means all years. ``listed`` None means every non-NULL area.
     """
-    rows = filter_member_table(extract, listed, AREA)
-    in_year = rows.join(year.select(F.col("year").cast("int").alias("year")), "year", "left_semi")
+    if listed is None:
+        rows = extract.where(F.col(AREA).isNotNull())
+    else:
+        rows = filter_member_table(extract, listed, AREA)
+    in_year = rows if year is None else rows.join(year.select(F.col("year").cast("int").alias("year")),
+                                                  "year", "left_semi")
     year_rates = in_year.groupBy(AREA).agg(payment_rate().alias("year_rate"))
     order = [F.col("year_rate").asc_nulls_last(), F.col(AREA).asc()]
     if filter_first:
