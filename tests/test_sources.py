@@ -99,6 +99,8 @@ def test_extract_snapshot_is_partitioned_and_pruned(spark):
     assert "PartitionFilters: [isnotnull(year" in plan
     snap = ds.load_dashboard_extract(spark, BASE)
     assert snap.count() == read_table(spark, BASE, "ticket_extract").count()
+    later = ds.cross_filtered_rows(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    assert "extract_snapshot" in later and "ticket_extract.parquet" not in later
 
 
 def test_approx_profile_within_bounds(spark):

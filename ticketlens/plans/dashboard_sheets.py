@@ -13,14 +13,31 @@ from ticketlens.operators.cleaning import alias_members
 from ticketlens.operators.filters import filter_member_table
 from ticketlens.operators.summaries import exact_profile
 from ticketlens.schema import EXTRACT_SCHEMA
-from ticketlens.sources.storage import fresh_path
-from ticketlens.sources.tables import read_table, write_extract
+from ticketlens.sources.storage import cache_path, path_exists
+from ticketlens.sources.tables import read_table
 
 AREA = "community_area_name"
 EXTRACT_COLUMNS = [f.name for f in EXTRACT_SCHEMA.fields]
 
 
+def _source(base_dir: str) -> str:
+    return f"{base_dir.rstrip('/')}/ticket_extract.parquet"
+
+
+def _typed(df: DataFrame) -> DataFrame:
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
+
+
+def snapshot_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the columnar snapshot of this exact source (same files, sizes, times) lives."""
+    return cache_path(spark, "extract_snapshot", _source(base_dir))
+
+
 def _extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sample for the sheets: the snapshot when one is complete, else the source."""
+    snap = snapshot_path(spark, base_dir)
+    if path_exists(spark, f"{snap}/_SUCCESS"):
+        return _typed(spark.read.parquet(snap))
     return read_table(spark, base_dir, "ticket_extract")
 
 
@@ -38,14 +55,14 @@ AREA_YEAR_SQL = "(SELECT CAST(member AS INTEGER) FROM sheet_filters WHERE filter
 
 
 def load_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type the sample with its declared schema, write a year-partitioned columnar snapshot
-    and return the snapshot, which later reports read instead of the source."""
-    source = _extract(spark, base_dir)
-    typed = source.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
-    path = fresh_path(spark, "snapshots", "ticket_extract")
-    write_extract(typed, path, "year")
-    snap = spark.read.parquet(path)
-    return snap.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
+    """Type the sample with its declared schema and keep a year-partitioned columnar
+    snapshot of it; return the snapshot. Every sheet in this module then reads the
+    snapshot instead of the source (year filters prune its folders). A complete snapshot
+    of the same source files is reused; an incomplete one is rebuilt."""
+    path = snapshot_path(spark, base_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        _typed(read_table(spark, base_dir, "ticket_extract")).write.mode("overwrite").partitionBy("year").parquet(path)
+    return _typed(spark.read.parquet(path))
 
 
 LOAD_DASHBOARD_EXTRACT_SQL = "SELECT * FROM ticket_extract"
