@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, table folders, and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session, table folders, and a DuckDB runner for the result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Model jobs: deterministic ones match their reference SQL; learned ones beat chance."""
+"""Model jobs: deterministic ones match their result SQL; learned ones beat chance."""
 
 import os
 
@@ -25,7 +25,7 @@ EXACT = [
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_model_job_matches_reference_sql(spark, job, sql, tables):
+def test_model_job_matches_result_sql(spark, job, sql, tables):
     base = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert_same_rows(job(spark, base), base, sql)
 

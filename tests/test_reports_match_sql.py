@@ -1,4 +1,4 @@
-"""Each report job returns exactly the rows its reference SQL states, on two table sets."""
+"""Each report job returns exactly the rows its result SQL states, on two table sets."""
 
 import pytest
 
@@ -64,7 +64,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, job, sql, tables):
+def test_job_matches_result_sql(spark, job, sql, tables):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert_same_rows(job(spark, base), base, sql)

@@ -32,7 +32,7 @@ from ticketlens.sources.tables import load_or_compute, read_table
 
 AREA = "community_area_name"
 
-# Shared pieces of the reference SQL (DuckDB): one row per ticket, and the study tickets.
+# Shared pieces of the result SQL (DuckDB): one row per ticket, and the study tickets.
 DISTINCT_TICKETS_SQL = "SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY ticket_number) = 1"
 STUDY_SQL = f"""SELECT *, CASE WHEN ticket_queue = 'Paid' THEN 'Paid'
                    WHEN ticket_queue = 'Dismissed' THEN 'Dismissed' ELSE 'Unpaid' END AS target
