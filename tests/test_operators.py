@@ -179,3 +179,11 @@ def test_yearly_unpaid_counts_zero_years_and_ignores_area_for_totals(spark):
     assert r.years == 2 and r.avg_unpaid_revenue == (40 + 0) / 2
     first = D.avg_yearly_unpaid(df, sel, "unpaid_revenue", filter_first=True).collect()[0]
     assert first.years == 2 and first.avg_unpaid_revenue == (10 + 0) / 2
+
+
+def test_cluster_conf_sizes_partitions():
+    from ticketlens.config import cluster_conf
+
+    conf = cluster_conf(100 * 1024 ** 4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"
