@@ -95,3 +95,12 @@ def test_compare_models_shape(spark):
     knn = {(r["actual"], r["predicted"]): r["count"] for r in rows if r["model"] == "knn"}
     expected = run_sql(base, md.KNN_CONFUSION_MATRIX_SQL)
     assert knn == {(int(a), int(p)): int(c) for a, p, c in expected[["actual", "predicted", "count"]].itertuples(index=False)}
+
+
+def test_pruned_knn_matches_result_sql(spark):
+    from ticketlens.operators.knn import knn_classify
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    train, test = md._train_test(spark, base)
+    pred = knn_classify(train, test, k=5, block_rows=60, cell_rows=25)
+    assert_same_rows(pred.select("ticket_number", "actual", "predicted"), base, md.KNN_PREDICTIONS_SQL)

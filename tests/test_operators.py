@@ -124,10 +124,13 @@ def test_knn_matches_brute_force_across_blocks(spark):
     test = [(f"s{i:03d}", [rnd.choice(grid), rnd.choice(grid), rnd.random()], rnd.randint(0, 2)) for i in range(25)]
     test.append(("s999", [1.0, 1.0, 0.5], 1))
     schema = "ticket_number string, features array<double>, label int"
-    pred = knn_classify(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), k=5, block_rows=9)
-    got = {r.ticket_number: r.predicted for r in pred.collect()}
-    assert got == _brute_knn(train, test)
-    assert got["s999"] == 0  # two votes at distance 0, tie between labels 0 and 2 goes to 0
+    expected = _brute_knn(train, test)
+    tr, te = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+    for block_rows, cell_rows in ((1000, 5000), (9, 7), (20, 3)):
+        pred = knn_classify(tr, te, k=5, block_rows=block_rows, cell_rows=cell_rows)
+        got = {r.ticket_number: r.predicted for r in pred.collect()}
+        assert got == expected, (block_rows, cell_rows)
+        assert got["s999"] == 0  # two votes at distance 0, tie between labels 0 and 2 goes to 0
 
 
 def test_gaussian_nb_matches_closed_form(spark):

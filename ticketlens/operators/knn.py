@@ -1,11 +1,19 @@
-"""Exact k-nearest-neighbour classification as a blocked Spark job.
-
-Training and test rows are hashed into blocks. Each (training block, test block) pair is
-one co-group: a task holds one block of each side, computes all their distances with
-NumPy in chunks and emits only each test row's k best candidates in that block. A window
-over each test row's candidates (k per training block) keeps the overall k nearest, and a
-grouped vote decides the class. Memory per task is bounded by the block sizes; no pair of
-rows is ever materialised as a Spark row.
+"""Exact k-nearest-neighbour classification as a blocked, pruned Spark job.
+
+Work is split into co-groups that each hold at most ``block_rows`` training rows and at
+most ``block_rows`` test rows; a task computes their distances with NumPy in chunks and
+emits only each test row's k best candidates. A window over each test row's candidates
+keeps the overall k nearest, and a grouped vote decides the class. No pair of rows is
+ever materialised as a Spark row.
+
+When the training side exceeds one block, it is cut into Voronoi cells around pivots
+(training rows chosen by a hash of their key). The triangle inequality then bounds, for
+every test row, the distance of its k-th neighbour from above (pivot distance plus the
+pivot's k-th smallest member distance, over cells holding at least k rows) and each
+cell's distances from below (pivot distance minus the cell radius). Only cells whose
+lower bound does not exceed the upper bound are searched, which keeps the result exact
+while skipping far cells. Cells and their test rows are split into sub-blocks so that
+no co-group outgrows ``block_rows`` on either side, whatever the skew.
 """
 
 from __future__ import annotations
@@ -58,32 +66,46 @@ def _nearest_in_block(k: int, chunk: int):
     return run
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 50_000,
-                 chunk: int = 128, key: str = "ticket_number") -> DataFrame:
-    """Predict each test row from its k nearest training rows (Euclidean distance).
+def _distances(x: np.ndarray, points: np.ndarray) -> np.ndarray:
+    d2 = np.zeros((len(x), len(points)))
+    for j in range(points.shape[1]):
+        diff = x[:, j:j + 1] - points[None, :, j]
+        d2 += diff * diff
+    return np.sqrt(d2)
 
-    Ties in distance go to the lower training key. If any neighbour is at distance 0 only
-    those vote, one vote each; otherwise each votes 1/distance. The class with the
-    largest total wins, ties to the lower label. ``block_rows`` bounds the rows of each
-    side in one task and ``chunk`` the test rows whose distances are held at once
-    (chunk x block_rows doubles, about 50 MB by default); the row counts that size the
-    blocks are one small aggregate.
-    """
-    sizes = train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t"))) \
-        .agg(F.sum("t").alias("train"), F.sum(1 - F.col("t")).alias("test")).collect()[0]
-    train_blocks = max(1, math.ceil((sizes["train"] or 0) / block_rows))
-    test_blocks = max(1, math.ceil((sizes["test"] or 0) / block_rows))
 
-    # Fresh aliases: both sides usually derive from one table and must not share attributes.
-    tr = (train.select(F.col(key).alias("key"), F.col("features").alias("features"), F.col("label").alias("label"))
-          .withColumn("tb", _block("key", train_blocks))
-          .withColumn("sb", F.explode(F.sequence(F.lit(0), F.lit(test_blocks - 1)))))
-    te = (test.select(F.col(key).alias("key"), F.col("features").alias("features"), F.lit(-1).alias("label"))
-          .withColumn("sb", _block("key", test_blocks))
-          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(train_blocks - 1)))))
-    candidates = (tr.groupBy("tb", "sb").cogroup(te.groupBy("tb", "sb"))
-                  .applyInPandas(_nearest_in_block(k, chunk), CANDIDATE_SCHEMA))
+def _matrix(pdf: pd.DataFrame, width: int) -> np.ndarray:
+    if pdf.empty:
+        return np.zeros((0, width))
+    return np.vstack(pdf["features"].to_numpy()).astype(np.float64)
+
+
+def _assign_cells(pivots: np.ndarray):
+    def run(batches):
+        for pdf in batches:
+            d = _distances(_matrix(pdf, pivots.shape[1]), pivots)
+            cell = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=np.int64)
+            yield pdf.assign(cell=cell.astype(np.int32), pdist=d[np.arange(len(pdf)), cell] if len(pdf) else [])
+    return run
+
+
+def _candidate_cells(pivots: np.ndarray, radius: np.ndarray, kth: np.ndarray):
+    present = np.isfinite(radius)
+    slack = 1e-9
+
+    def run(batches):
+        for pdf in batches:
+            d = _distances(_matrix(pdf, pivots.shape[1]), pivots)
+            upper = np.min(d + kth[None, :], axis=1) if len(pdf) else np.zeros(0)
+            lower = d - np.where(present, radius, 0.0)[None, :]
+            keep = present[None, :] & (lower <= upper[:, None] * (1 + slack) + slack)
+            rows, cells = np.nonzero(keep)
+            yield pd.DataFrame({"key": pdf["key"].to_numpy()[rows], "features": pdf["features"].to_numpy()[rows],
+                                "label": pdf["label"].to_numpy()[rows], "cell": cells.astype(np.int32)})
+    return run
 
+
+def _vote(candidates: DataFrame, test: DataFrame, k: int, key: str) -> DataFrame:
     per_test = Window.partitionBy("test_key").orderBy("distance", "train_key")
     nearest = candidates.withColumn("_r", F.row_number().over(per_test)).where(F.col("_r") <= k)
     votes = nearest.groupBy("test_key").agg(
@@ -101,3 +123,76 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     best = F.array_max(totals)
     predicted = votes.select(F.col("test_key").alias(key), (-best["neg_label"]).cast("int").alias("predicted"))
     return test.select(key, F.col("label").alias("actual")).join(predicted, key, "left")
+
+
+def _nearest(tr: DataFrame, te: DataFrame, keys: list[str], k: int, chunk: int) -> DataFrame:
+    return (tr.groupBy(*keys).cogroup(te.groupBy(*keys))
+            .applyInPandas(_nearest_in_block(k, chunk), CANDIDATE_SCHEMA))
+
+
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 50_000,
+                 chunk: int = 128, key: str = "ticket_number", cell_rows: int | None = None,
+                 max_pivots: int = 4_096) -> DataFrame:
+    """Predict each test row from its k nearest training rows (Euclidean distance).
+
+    Ties in distance go to the lower training key. If any neighbour is at distance 0 only
+    those vote, one vote each; otherwise each votes 1/distance. The class with the
+    largest total wins, ties to the lower label. ``block_rows`` bounds the rows of each
+    side in one task and ``chunk`` the test rows whose distances are held at once
+    (chunk x block_rows doubles, about 50 MB by default). Beyond one block of training
+    rows, cells of about ``cell_rows`` rows (default ``block_rows``) around at most
+    ``max_pivots`` pivots prune the search. With cells of block size a test row is copied
+    to at most as many co-groups as plain blocking would use, so pruning only removes
+    work; smaller cells prune more on low-dimensional data but copy unprunable test rows
+    more often. The driver reads only row counts, the pivots and per-cell statistics, all
+    bounded by ``max_pivots``.
+    """
+    sizes = train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t"))) \
+        .agg(F.sum("t").alias("train"), F.sum(1 - F.col("t")).alias("test")).collect()[0]
+    n_train, n_test = sizes["train"] or 0, sizes["test"] or 0
+    # Fresh aliases: both sides usually derive from one table and must not share attributes.
+    tr = train.select(F.col(key).alias("key"), F.col("features").alias("features"), F.col("label").alias("label"))
+    te = test.select(F.col(key).alias("key"), F.col("features").alias("features"), F.lit(-1).alias("label"))
+
+    if n_train <= block_rows:
+        test_blocks = max(1, math.ceil(n_test / block_rows))
+        tr_keyed = tr.withColumn("cell", F.lit(0)).withColumn("s", F.lit(0)) \
+            .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(test_blocks - 1))))
+        te_keyed = te.withColumn("cell", F.lit(0)).withColumn("s", F.lit(0)).withColumn("t", _block("key", test_blocks))
+        return _vote(_nearest(tr_keyed, te_keyed, ["cell", "s", "t"], k, chunk), test, k, key)
+
+    n_pivots = int(min(max_pivots, max(2, math.ceil(n_train / (cell_rows or block_rows)))))
+    pivot_rows = tr.orderBy(F.xxhash64("key"), "key").limit(n_pivots).select("features").collect()
+    pivots = np.array([r["features"] for r in pivot_rows], dtype=np.float64)
+    n_pivots = len(pivots)
+
+    cell_schema = "key string, features array<double>, label int, cell int, pdist double"
+    cells = tr.mapInPandas(_assign_cells(pivots), cell_schema).checkpoint(eager=True)
+    nearest_members = Window.partitionBy("cell").orderBy("pdist")
+    stats = (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pdist").alias("radius"))
+             .join(cells.withColumn("_r", F.row_number().over(nearest_members)).where(F.col("_r") <= k)
+                   .groupBy("cell").agg(F.max("pdist").alias("kth"), F.count(F.lit(1)).alias("m")), "cell")
+             .collect())
+    radius = np.full(n_pivots, np.inf)
+    kth = np.full(n_pivots, np.inf)
+    train_split = [0] * n_pivots
+    for r in stats:
+        radius[r["cell"]] = r["radius"]
+        if r["m"] >= k:
+            kth[r["cell"]] = r["kth"]
+        train_split[r["cell"]] = max(1, math.ceil(r["n"] / block_rows))
+
+    cand_schema = "key string, features array<double>, label int, cell int"
+    cand = te.mapInPandas(_candidate_cells(pivots, radius, kth), cand_schema).checkpoint(eager=True)
+    test_split = [0] * n_pivots
+    for r in cand.groupBy("cell").count().collect():
+        test_split[r["cell"]] = max(1, math.ceil(r["count"] / block_rows))
+
+    s_of = F.element_at(F.lit(train_split), F.col("cell") + 1)
+    t_of = F.element_at(F.lit(test_split), F.col("cell") + 1)
+    tr_keyed = (cells.where(t_of > 0).select("key", "features", "label", "cell")
+                .withColumn("s", F.pmod(F.xxhash64("key"), s_of).cast("int"))
+                .withColumn("t", F.explode(F.sequence(F.lit(0), t_of - 1))))
+    te_keyed = (cand.withColumn("t", F.pmod(F.xxhash64("key"), t_of).cast("int"))
+                .withColumn("s", F.explode(F.sequence(F.lit(0), s_of - 1))))
+    return _vote(_nearest(tr_keyed, te_keyed, ["cell", "s", "t"], k, chunk), test, k, key)
