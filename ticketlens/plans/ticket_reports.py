@@ -561,3 +561,31 @@ SELECT year, ticket_queue, count(*)::BIGINT AS tickets,
        max(date_diff('second', issue_date, ticket_queue_date) / 86400.0) AS max_days
 FROM ({DISTINCT_TICKETS_SQL}) WHERE issue_date IS NOT NULL AND ticket_queue_date IS NOT NULL
 GROUP BY year, ticket_queue"""
+
+
+def outcome_rates_by_fine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Study tickets and their three outcome rates per base fine amount (NULL a group):
+    do higher fines go unpaid more often?"""
+    rates = _rates_by(_study(spark, base_dir, "fine_level1_amount"), ["fine_level1_amount"])
+    return rates.select("fine_level1_amount", "tickets", "payment_rate", "unpaid_rate", "dismissed_rate")
+
+
+OUTCOME_RATES_BY_FINE_SQL = f"""
+SELECT fine_level1_amount, count(*)::BIGINT AS tickets,
+       sum(CASE WHEN target = 'Paid' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS payment_rate,
+       sum(CASE WHEN target = 'Unpaid' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS unpaid_rate,
+       sum(CASE WHEN target = 'Dismissed' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS dismissed_rate
+FROM ({STUDY_SQL}) GROUP BY fine_level1_amount"""
+
+
+def payment_rate_by_notice_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Study tickets and Payment Rate per issue year and notice level (blank and NULL levels
+    are separate groups): which notice steps recover money, and how that changes."""
+    rates = _rates_by(_study(spark, base_dir, "notice_level"), ["year", "notice_level"])
+    return rates.select("year", "notice_level", "tickets", "payment_rate")
+
+
+PAYMENT_RATE_BY_NOTICE_YEAR_SQL = f"""
+SELECT year, notice_level, count(*)::BIGINT AS tickets,
+       sum(CASE WHEN target = 'Paid' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS payment_rate
+FROM ({STUDY_SQL}) GROUP BY year, notice_level"""
