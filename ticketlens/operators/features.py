@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators.cleaning import collapse_rare, fill_unknown, modeling_sample
 from ticketlens.operators.sampling import split_flag
 from ticketlens.schema import CATEGORICAL_FEATURES, CLASS_LABELS, FEATURE_COLUMNS
+from ticketlens.sources.storage import checkpointed
 
 # Bits of monotonically_increasing_id below the partition index.
 _ROW_BITS = 33
@@ -53,8 +54,8 @@ def dense_codes(values: DataFrame, group: str = "column_name", value: str = "val
     """
     distinct = values.select(group, value).distinct()
     tagged = (distinct.repartitionByRange(group, value).sortWithinPartitions(group, value)
-              .withColumn("_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("_id", F.monotonically_increasing_id()))
+    tagged = checkpointed(tagged)
     local = (tagged.withColumn("_part", F.shiftright("_id", _ROW_BITS))
              .withColumn("_pos", F.col("_id") - F.shiftleft(F.col("_part"), _ROW_BITS)))
     spans = local.groupBy("_part", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -100,7 +101,7 @@ def feature_matrix(tickets: DataFrame, fraction: float = 0.07, seed: int = 0, ma
     """
     rows = model_rows(tickets, fraction, seed)
     if materialize:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
     return assemble(encode(rows, category_codes(rows)))
 
 

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.sources.storage import checkpointed
+
 CANDIDATE_SCHEMA = "test_key string, train_key string, distance double, train_label int"
 
 
@@ -167,7 +169,7 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     n_pivots = len(pivots)
 
     cell_schema = "key string, features array<double>, label int, cell int, pdist double"
-    cells = tr.mapInPandas(_assign_cells(pivots), cell_schema).checkpoint(eager=True)
+    cells = checkpointed(tr.mapInPandas(_assign_cells(pivots), cell_schema))
     nearest_members = Window.partitionBy("cell").orderBy("pdist")
     stats = (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pdist").alias("radius"))
              .join(cells.withColumn("_r", F.row_number().over(nearest_members)).where(F.col("_r") <= k)
@@ -183,7 +185,7 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
         train_split[r["cell"]] = max(1, math.ceil(r["n"] / block_rows))
 
     cand_schema = "key string, features array<double>, label int, cell int"
-    cand = te.mapInPandas(_candidate_cells(pivots, radius, kth), cand_schema).checkpoint(eager=True)
+    cand = checkpointed(te.mapInPandas(_candidate_cells(pivots, radius, kth), cand_schema))
     test_split = [0] * n_pivots
     for r in cand.groupBy("cell").count().collect():
         test_split[r["cell"]] = max(1, math.ceil(r["count"] / block_rows))

@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -14,22 +14,32 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must name a shared file system (HDFS, object store), so
     that written tables and checkpoints survive the loss of any executor. Only a local
-    session without the setting gets a fresh temporary folder of its own.
+    session without the setting gets a fresh temporary folder of its own. The folder is
+    also made the SparkContext's checkpoint folder if none is set yet.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
     folder = tempfile.mkdtemp(prefix="ticketlens-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage (reliable, not local)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
     return "/".join([shared_dir(spark), "ticketlens", *parts, uuid.uuid4().hex])
