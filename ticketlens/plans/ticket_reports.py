@@ -589,3 +589,29 @@ PAYMENT_RATE_BY_NOTICE_YEAR_SQL = f"""
 SELECT year, notice_level, count(*)::BIGINT AS tickets,
        sum(CASE WHEN target = 'Paid' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS payment_rate
 FROM ({STUDY_SQL}) GROUP BY year, notice_level"""
+
+
+def out_of_state_unpaid_by_year(spark: SparkSession, base_dir: str, home_state: str = "IL") -> DataFrame:
+    """Per issue year: Unpaid study tickets and uncollected penalty fines of plates from
+    other states (plate state present and not ``home_state``), and their share of all
+    uncollected fines that year: what collection across state lines could recover."""
+    study = _study(spark, base_dir, "license_plate_state", "fine_level2_amount")
+    unpaid = F.col("target") == "Unpaid"
+    fine = F.coalesce(F.col("fine_level2_amount"), F.lit(0))
+    away = F.coalesce(F.col("license_plate_state") != home_state, F.lit(False))
+    agg = study.groupBy("year").agg(
+        count_where(unpaid & away).alias("unpaid_tickets"),
+        F.sum(F.when(unpaid & away, fine).otherwise(F.lit(0))).cast("decimal(22,2)").alias("unpaid_revenue"),
+        F.sum(F.when(unpaid, fine).otherwise(F.lit(0))).cast("decimal(22,2)").alias("_all"))
+    return agg.select("year", "unpaid_tickets", "unpaid_revenue",
+                      rate(F.col("unpaid_revenue"), F.col("_all")).alias("revenue_share"))
+
+
+OUT_OF_STATE_UNPAID_BY_YEAR_SQL = f"""
+SELECT year,
+       sum(CASE WHEN target = 'Unpaid' AND license_plate_state <> 'IL' THEN 1 ELSE 0 END)::BIGINT AS unpaid_tickets,
+       sum(CASE WHEN target = 'Unpaid' AND license_plate_state <> 'IL' THEN coalesce(fine_level2_amount, 0) ELSE 0 END)
+         ::DECIMAL(22,2) AS unpaid_revenue,
+       sum(CASE WHEN target = 'Unpaid' AND license_plate_state <> 'IL' THEN coalesce(fine_level2_amount, 0) ELSE 0 END)::DOUBLE
+         / NULLIF(sum(CASE WHEN target = 'Unpaid' THEN coalesce(fine_level2_amount, 0) ELSE 0 END), 0)::DOUBLE AS revenue_share
+FROM ({STUDY_SQL}) GROUP BY year"""
