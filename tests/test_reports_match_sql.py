@@ -42,6 +42,7 @@ CASES = [
     (tr.outcome_rates_by_fine, tr.OUTCOME_RATES_BY_FINE_SQL),
     (tr.payment_rate_by_notice_year, tr.PAYMENT_RATE_BY_NOTICE_YEAR_SQL),
     (tr.out_of_state_unpaid_by_year, tr.OUT_OF_STATE_UNPAID_BY_YEAR_SQL),
+    (tr.unit_dismissal_rates, tr.UNIT_DISMISSAL_RATES_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),
@@ -71,3 +72,10 @@ def test_job_matches_result_sql(spark, job, sql, tables):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     assert_same_rows(job(spark, base), base, sql)
+
+
+def test_unit_dismissal_rates_keeps_units_above_minimum(spark):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sql = f"SELECT * FROM ({tr.UNIT_DISMISSAL_RATES_SQL}) WHERE tickets >= 150"
+    assert_same_rows(tr.unit_dismissal_rates(spark, base, min_tickets=150), base, sql)

@@ -615,3 +615,45 @@ SELECT year,
        sum(CASE WHEN target = 'Unpaid' AND license_plate_state <> 'IL' THEN coalesce(fine_level2_amount, 0) ELSE 0 END)::DOUBLE
          / NULLIF(sum(CASE WHEN target = 'Unpaid' THEN coalesce(fine_level2_amount, 0) ELSE 0 END), 0)::DOUBLE AS revenue_share
 FROM ({STUDY_SQL}) GROUP BY year"""
+
+
+def unit_dismissal_rates(spark: SparkSession, base_dir: str, min_tickets: int = 1) -> DataFrame:
+    """Per issuing unit with at least ``min_tickets`` study tickets: its name, tickets,
+    officers, Dismissed share, hearings held and the Not Liable share of those hearings;
+    units whose tickets fail at hearings stand out.
+
+    Officers are counted exactly as a distinct aggregate, which Spark plans as a
+    (unit, officer) partial aggregate before the per-unit count, so a large unit never
+    gathers its officer list in one task. The unit name is the greatest name seen with the
+    unit, taken from the few distinct (unit, name) pairs and joined back, so the large
+    aggregate keeps a hash buffer instead of sorting every row for a string maximum.
+    """
+    study = _study(spark, base_dir, "unit", "unit_description", "officer", "hearing_disposition")
+    # Greatest name per unit by ranking the distinct pairs; an aggregate maximum over the
+    # pairs would be folded into one over every row, planned as a full sort.
+    by_name = Window.partitionBy("unit").orderBy(F.col("unit_description").desc_nulls_last())
+    names = (study.select("unit", "unit_description").distinct()
+             .withColumn("_pos", F.row_number().over(by_name))
+             .where(F.col("_pos") == 1).select(F.col("unit").alias("_unit"), "unit_description"))
+    n = F.count(F.lit(1))
+    heard = F.col("hearing_disposition").isNotNull()
+    agg = study.groupBy("unit").agg(
+        n.alias("tickets"),
+        F.count_distinct("officer").alias("officers"),
+        rate(count_where(F.col("target") == "Dismissed"), n).alias("dismissed_rate"),
+        count_where(heard).alias("hearings"),
+        rate(count_where(F.col("hearing_disposition") == "Not Liable"), count_where(heard)).alias("not_liable_rate"))
+    kept = agg.where(F.col("tickets") >= min_tickets)
+    joined = kept.join(names, F.col("unit").eqNullSafe(F.col("_unit")), "left")
+    return joined.select("unit", "unit_description", "tickets", "officers", "dismissed_rate",
+                         "hearings", "not_liable_rate")
+
+
+UNIT_DISMISSAL_RATES_SQL = f"""
+SELECT unit, max(unit_description) AS unit_description, count(*)::BIGINT AS tickets,
+       count(DISTINCT officer)::BIGINT AS officers,
+       sum(CASE WHEN target = 'Dismissed' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS dismissed_rate,
+       count(hearing_disposition)::BIGINT AS hearings,
+       sum(CASE WHEN hearing_disposition = 'Not Liable' THEN 1 ELSE 0 END)::DOUBLE
+         / NULLIF(count(hearing_disposition), 0) AS not_liable_rate
+FROM ({STUDY_SQL}) GROUP BY unit"""
