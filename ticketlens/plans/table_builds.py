@@ -32,8 +32,15 @@ def _typed(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def write_prepared(tickets: DataFrame, path: str) -> None:
-    """Write the cleaned, labelled table (all 36 columns plus target) partitioned by year."""
-    save_table(prepare(tickets).select(*TICKET_COLUMNS, "target"), path, partition_by=["year"])
+    """Write the cleaned, labelled table (all 36 columns plus target) partitioned by year.
+
+    Rows are range-partitioned on (year, ticket number) before the de-duplication: copies
+    share both, so they still meet in one task, the de-duplication needs no second
+    shuffle, and each task writes one or two year folders instead of one file per year,
+    while sampled range bounds split a year that holds most rows across many tasks.
+    """
+    clustered = tickets.repartitionByRange("year", "ticket_number")
+    save_table(prepare(clustered).select(*TICKET_COLUMNS, "target"), path, partition_by=["year"])
 
 
 def prepare_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
