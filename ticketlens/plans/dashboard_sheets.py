@@ -58,10 +58,18 @@ def load_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type the sample with its declared schema and keep a year-partitioned columnar
     snapshot of it; return the snapshot. Every sheet in this module then reads the
     snapshot instead of the source (year filters prune its folders). A complete snapshot
-    of the same source files is reused; an incomplete one is rebuilt."""
+    of the same source files is reused; an incomplete one is rebuilt.
+
+    Rows are range-partitioned on the year and a hash of the whole row before the write,
+    so each task writes one or two year folders rather than a file per year, and a year
+    holding most rows is still split across tasks. The hash is deterministic, so a retried
+    task receives the same rows.
+    """
     path = snapshot_path(spark, base_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        _typed(read_table(spark, base_dir, "ticket_extract")).write.mode("overwrite").partitionBy("year").parquet(path)
+        typed = _typed(read_table(spark, base_dir, "ticket_extract"))
+        clustered = typed.repartitionByRange("year", F.xxhash64(*typed.columns))
+        clustered.write.mode("overwrite").partitionBy("year").parquet(path)
     return _typed(spark.read.parquet(path))
 
 
