@@ -43,6 +43,7 @@ CASES = [
     (tr.payment_rate_by_notice_year, tr.PAYMENT_RATE_BY_NOTICE_YEAR_SQL),
     (tr.out_of_state_unpaid_by_year, tr.OUT_OF_STATE_UNPAID_BY_YEAR_SQL),
     (tr.unit_dismissal_rates, tr.UNIT_DISMISSAL_RATES_SQL),
+    (tr.contested_violations, tr.CONTESTED_VIOLATIONS_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),

@@ -657,3 +657,28 @@ SELECT unit, max(unit_description) AS unit_description, count(*)::BIGINT AS tick
        sum(CASE WHEN hearing_disposition = 'Not Liable' THEN 1 ELSE 0 END)::DOUBLE
          / NULLIF(count(hearing_disposition), 0) AS not_liable_rate
 FROM ({STUDY_SQL}) GROUP BY unit"""
+
+
+def contested_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per violation description (NULL a group): study tickets, hearings held, the share of
+    tickets heard, the Not Liable share of those hearings and the Dismissed share; shows
+    which violations are challenged most and which fail when challenged."""
+    study = _study(spark, base_dir, "violation_description", "hearing_disposition")
+    n = F.count(F.lit(1))
+    heard = count_where(F.col("hearing_disposition").isNotNull())
+    return study.groupBy("violation_description").agg(
+        n.alias("tickets"),
+        heard.alias("hearings"),
+        rate(heard, n).alias("hearing_rate"),
+        rate(count_where(F.col("hearing_disposition") == "Not Liable"), heard).alias("not_liable_rate"),
+        rate(count_where(F.col("target") == "Dismissed"), n).alias("dismissed_rate"))
+
+
+CONTESTED_VIOLATIONS_SQL = f"""
+SELECT violation_description, count(*)::BIGINT AS tickets,
+       count(hearing_disposition)::BIGINT AS hearings,
+       count(hearing_disposition)::DOUBLE / count(*) AS hearing_rate,
+       sum(CASE WHEN hearing_disposition = 'Not Liable' THEN 1 ELSE 0 END)::DOUBLE
+         / NULLIF(count(hearing_disposition), 0) AS not_liable_rate,
+       sum(CASE WHEN target = 'Dismissed' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS dismissed_rate
+FROM ({STUDY_SQL}) GROUP BY violation_description"""
