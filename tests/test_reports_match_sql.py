@@ -44,6 +44,7 @@ CASES = [
     (tr.out_of_state_unpaid_by_year, tr.OUT_OF_STATE_UNPAID_BY_YEAR_SQL),
     (tr.unit_dismissal_rates, tr.UNIT_DISMISSAL_RATES_SQL),
     (tr.contested_violations, tr.CONTESTED_VIOLATIONS_SQL),
+    (tr.late_entries_by_year, tr.LATE_ENTRIES_BY_YEAR_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),

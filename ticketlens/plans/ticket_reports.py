@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import count_where, is_bad_zip, rate, share_or_null
 from ticketlens.operators.cleaning import collapse_rare, distinct_tickets, fill_unknown, study_tickets
+from ticketlens.operators.ordering import flag_out_of_order
 from ticketlens.operators.ranking import top_k, with_rank
 from ticketlens.operators.summaries import (
     approx_profile,
@@ -682,3 +683,25 @@ SELECT violation_description, count(*)::BIGINT AS tickets,
          / NULLIF(count(hearing_disposition), 0) AS not_liable_rate,
        sum(CASE WHEN target = 'Dismissed' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS dismissed_rate
 FROM ({STUDY_SQL}) GROUP BY violation_description"""
+
+
+def late_entries_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per issue year: distinct tickets and those entered late, that is issued before some
+    ticket with a lower number; their share shows how much of a year's data arrived
+    after later tickets had already been numbered."""
+    flagged = flag_out_of_order(_distinct(spark, base_dir, "issue_date", "year"), "ticket_number", "issue_date")
+    return flagged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        count_where(F.col("late")).alias("late_tickets"),
+        rate(count_where(F.col("late")), F.count(F.lit(1))).alias("late_share"))
+
+
+LATE_ENTRIES_BY_YEAR_SQL = f"""
+WITH t AS (SELECT ticket_number, issue_date, year, TRY_CAST(ticket_number AS DECIMAL(38,0)) AS num
+           FROM ({DISTINCT_TICKETS_SQL})),
+     f AS (SELECT year, coalesce(issue_date < max(issue_date) OVER (ORDER BY num RANGE BETWEEN UNBOUNDED PRECEDING
+                                                                      AND 1 PRECEDING), false) AS late
+           FROM t WHERE num IS NOT NULL)
+SELECT year, count(*)::BIGINT AS tickets, count_if(late)::BIGINT AS late_tickets,
+       count_if(late)::DOUBLE / count(*) AS late_share
+FROM f GROUP BY year"""
