@@ -28,7 +28,7 @@ from ticketlens.operators.summaries import (
     value_counts,
 )
 from ticketlens.schema import CATEGORICAL_FEATURES, TICKET_COLUMNS
-from ticketlens.sources.storage import cache_path
+from ticketlens.sources.storage import cache_path, checkpointed
 from ticketlens.sources.tables import load_or_compute, read_table
 
 AREA = "community_area_name"
@@ -688,8 +688,13 @@ FROM ({STUDY_SQL}) GROUP BY violation_description"""
 def late_entries_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per issue year: distinct tickets and those entered late, that is issued before some
     ticket with a lower number; their share shows how much of a year's data arrived
-    after later tickets had already been numbered."""
-    flagged = flag_out_of_order(_distinct(spark, base_dir, "issue_date", "year"), "ticket_number", "issue_date")
+    after later tickets had already been numbered.
+
+    The de-duplicated (ticket, date, year) rows are checkpointed to the shared folder once,
+    because the flagging reads them several times (quantiles, block maxima, rows).
+    """
+    rows = checkpointed(_distinct(spark, base_dir, "issue_date", "year"))
+    flagged = flag_out_of_order(rows, "ticket_number", "issue_date")
     return flagged.groupBy("year").agg(
         F.count(F.lit(1)).alias("tickets"),
         count_where(F.col("late")).alias("late_tickets"),
