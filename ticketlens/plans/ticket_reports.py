@@ -686,15 +686,17 @@ FROM ({STUDY_SQL}) GROUP BY violation_description"""
 
 
 def late_entries_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per issue year: distinct tickets and those entered late, that is issued before some
-    ticket with a lower number; their share shows how much of a year's data arrived
-    after later tickets had already been numbered.
+    """Per issue year: distinct tickets and those entered late, that is issued on an earlier
+    day than some ticket with a lower number; their share shows how much of a year's data
+    arrived after later tickets had already been numbered. Days, not times, are compared:
+    numbers follow the issue day, while times within a day are not in number order.
 
     The de-duplicated (ticket, date, year) rows are checkpointed to the shared folder once,
     because the flagging reads them several times (quantiles, block maxima, rows).
     """
-    rows = checkpointed(_distinct(spark, base_dir, "issue_date", "year"))
-    flagged = flag_out_of_order(rows, "ticket_number", "issue_date")
+    rows = checkpointed(_distinct(spark, base_dir, "issue_date", "year")
+                        .select("ticket_number", F.to_date("issue_date").alias("issue_day"), "year"))
+    flagged = flag_out_of_order(rows, "ticket_number", "issue_day")
     return flagged.groupBy("year").agg(
         F.count(F.lit(1)).alias("tickets"),
         count_where(F.col("late")).alias("late_tickets"),
@@ -702,10 +704,10 @@ def late_entries_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LATE_ENTRIES_BY_YEAR_SQL = f"""
-WITH t AS (SELECT ticket_number, issue_date, year, TRY_CAST(ticket_number AS DECIMAL(38,0)) AS num
+WITH t AS (SELECT ticket_number, issue_date::DATE AS issue_day, year, TRY_CAST(ticket_number AS DECIMAL(38,0)) AS num
            FROM ({DISTINCT_TICKETS_SQL})),
-     f AS (SELECT year, coalesce(issue_date < max(issue_date) OVER (ORDER BY num RANGE BETWEEN UNBOUNDED PRECEDING
-                                                                      AND 1 PRECEDING), false) AS late
+     f AS (SELECT year, coalesce(issue_day < max(issue_day) OVER (ORDER BY num RANGE BETWEEN UNBOUNDED PRECEDING
+                                                                    AND 1 PRECEDING), false) AS late
            FROM t WHERE num IS NOT NULL)
 SELECT year, count(*)::BIGINT AS tickets, count_if(late)::BIGINT AS late_tickets,
        count_if(late)::DOUBLE / count(*) AS late_share
