@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, read from ``spark.checkpoint.dir``.
 
     On a cluster this setting must name a shared file system (HDFS, object store), so
-    that written tables and checkpoints survive the loss of any executor. Only a local
-    session without the setting gets a fresh temporary folder of its own. The folder is
-    also made the SparkContext's checkpoint folder if none is set yet.
+    that written tables and checkpoints survive the loss of any executor. A folder set only
+    through ``SparkContext.setCheckpointDir`` is used too: Spark appends an id of its own
+    for each application, so the folder above it is taken, which later sessions share.
+    Without either, an error says what to set.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,13 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
-    folder = tempfile.mkdtemp(prefix="ticketlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+        return current.rstrip("/").rpartition("/")[0]
+    raise RuntimeError("no shared folder: build the session with spark.checkpoint.dir, or call "
+                       "SparkContext.setCheckpointDir, naming a folder that all executors share")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back, which cuts its lineage."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
