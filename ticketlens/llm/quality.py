@@ -41,7 +41,7 @@ def features(text: str | None) -> np.ndarray:
     change = np.append(True, kind[1:] != kind[:-1])
     change[starts] = True
     place = np.concatenate([[0], np.cumsum(change)])
-    shape = Sums(kind[change]).of(place[starts], place[ends - 1] + 1)
+    shape = Sums(kind[change]).of(place[starts], place[ends])
     shape[1:][word[1:] == word[:-1]] = 1
     own = [word, *(runs(shape, n) + np.uint64(n) for n in (1, 2, 3))]
     return np.unique(mixed(np.concatenate(own)) % np.uint64(PLACES - 1)).astype(np.int64) + 1
