@@ -14,14 +14,15 @@ from ticketlens.llm.tables import arrow_columns, unused_name
 from ticketlens.llm.text_hashing import Sums, text_bytes, words
 from ticketlens.sources.storage import stored
 
+#: Long sentences are cut at these marks too, so that a passage quoted from their middle is found.
 ENDS_SENTENCE = np.zeros(256, dtype=bool)
-ENDS_SENTENCE[list(b".!?")] = True
+ENDS_SENTENCE[list(b".!?,;:")] = True
 
 
 def sentence_runs(text: str | None, sentences: int, least_words: int):
     """(run hashes, sentence after each run's last, first bytes of the sentences) of ``text``.
 
-    A sentence ends with a word that ends in . ! or ?, or at a line break. Entry i is the
+    A sentence ends with a word that ends in one of . ! ? , ; : or at a line break. Entry i is the
     run that starts with sentence i: ``sentences`` of them, or more until it has
     ``least_words`` words. The last sentences, from which no full run starts, have no entry.
     """
@@ -42,7 +43,7 @@ def _first_in_text(hashes: np.ndarray) -> np.ndarray:
     return first
 
 
-def remove_repeated_spans(docs: DataFrame, sentences: int = 3, least_words: int = 12) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, sentences: int = 2, least_words: int = 20) -> DataFrame:
     """``docs`` with each repeated run of sentences kept only where it comes first.
 
     Every run of ``sentences`` or more consecutive sentences with at least ``least_words``
