@@ -2,7 +2,7 @@
 
 The examples lie in a block-max inverted index: for each term, the weights of the examples
 that have it, cut into blocks of examples, and the greatest weight per block. A document is
-compared block by block, from the highest upper bound down, until no block can hold a
+compared with the blocks of highest bound first, and then only with blocks that can hold a
 nearer example than those found. Their votes, weighted by nearness, give the score.
 """
 
@@ -22,6 +22,8 @@ from ticketlens.llm.text_hashing import LOWER, Sums, text_bytes, word_spans
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Besides whole words, their first 4, 5 and 6 bytes count as terms, which catches inflected forms.
 STEMS = (4, 5, 6)
+#: Blocks that are compared before any is left out.
+FIRST_BLOCKS = 8
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -58,22 +60,36 @@ class ExampleIndex:
         np.maximum.at(self.highest, cell, self.weight)
         self.highest = self.highest.reshape(n_terms, self.blocks)
 
+    def _scored(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, cosines) of the examples in ``blocks`` that share a term."""
+        cells = (term[:, None] * self.blocks + np.sort(blocks)).ravel()
+        begin, sizes = self.begin[cells], self.begin[cells + 1] - self.begin[cells]
+        ends = np.cumsum(sizes)
+        entries = np.arange(ends[-1]) + np.repeat(begin - ends + sizes, sizes)
+        scores = np.bincount(self.place[entries], self.weight[entries] * np.repeat(np.repeat(weight, len(blocks)), sizes))
+        hit = np.flatnonzero(scores > 0)
+        return hit, scores[hit]
+
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(example numbers, cosines) of the ``k`` nearest examples with a cosine above 0."""
-        bound = weight @ self.highest[term]
-        places, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(scores) >= k and bound[b] < scores[k - 1]:
-                break
-            own = np.zeros(self.block)
-            for t, w in zip(term, weight, strict=True):
-                at = slice(self.begin[t * self.blocks + b], self.begin[t * self.blocks + b + 1])
-                own[self.place[at] - b * self.block] += w * self.weight[at]
-            hit = np.flatnonzero(own > 0)
-            places, scores = np.append(places, hit + b * self.block), np.append(scores, own[hit])
-            best = np.lexsort((places, -scores))[:k]
-            places, scores = places[best], scores[best]
-        return self.order[places], scores
+        """(example numbers, cosines) of the ``k`` nearest examples with a cosine above 0.
+
+        The few blocks of highest bound go first; of the rest, only those that can still hold
+        a nearer example than the last one found.
+        """
+        bound = weight @ self.highest[term] * (1 + 1e-9)
+        order = np.argsort(-bound, kind="stable")
+        order = order[:np.count_nonzero(bound > 0)]
+        if not len(order):
+            return np.zeros(0, dtype=np.int64), np.zeros(0)
+        places, scores = self._scored(term, weight, order[:FIRST_BLOCKS])
+        least = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else 0.0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[bound[rest] >= least]
+        if len(rest):
+            more, their = self._scored(term, weight, rest)
+            places, scores = np.append(places, more), np.append(scores, their)
+        best = np.lexsort((places, -scores))[:k]
+        return self.order[places[best]], scores[best]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, k: int = 15, per_class: int = 3000,
