@@ -13,6 +13,7 @@ CASES = [
     (tr.paid_by_notice_level, tr.PAID_BY_NOTICE_LEVEL_SQL),
     (tr.paid_share_by_notice_level, tr.PAID_SHARE_BY_NOTICE_LEVEL_SQL),
     (tr.repeat_offenders, tr.REPEAT_OFFENDERS_SQL),
+    (tr.repeat_offenders_with_real_plates, tr.REPEAT_OFFENDERS_WITH_REAL_PLATES_SQL),
     (tr.repeat_offender_outcomes, tr.REPEAT_OFFENDER_OUTCOMES_SQL),
     (tr.data_quality_audit, tr.DATA_QUALITY_AUDIT_SQL),
     (tr.bad_zip_values, tr.BAD_ZIP_VALUES_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (tr.payment_rate_by_plate_state, tr.PAYMENT_RATE_BY_PLATE_STATE_SQL),
     (tr.payment_rate_by_hour, tr.PAYMENT_RATE_BY_HOUR_SQL),
     (tr.payment_rate_by_make, tr.PAYMENT_RATE_BY_MAKE_SQL),
+    (tr.payment_rate_by_zip, tr.PAYMENT_RATE_BY_ZIP_SQL),
     (tr.unpaid_revenue_by_year, tr.UNPAID_REVENUE_BY_YEAR_SQL),
     (tr.unpaid_revenue_by_area, tr.UNPAID_REVENUE_BY_AREA_SQL),
     (tr.fill_unknown_categories, tr.FILL_UNKNOWN_CATEGORIES_SQL),

@@ -117,13 +117,3 @@ def alias_members(df: DataFrame, col: str, aliases: Mapping[str | None, str]) ->
         cond = F.col(col).isNull() if member is None else (F.col(col) == member)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return df if expr is None else df.withColumn(col, expr.otherwise(F.col(col)))
-
-
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None,
-                    drop: Sequence[str] | None = None) -> DataFrame:
-    """Select named columns, drop named columns, or (with neither) keep all."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df

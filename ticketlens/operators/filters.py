@@ -2,35 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_values(df: DataFrame, equal: Mapping[str, object] | None = None,
-                  not_equal: Mapping[str, object] | None = None) -> DataFrame:
-    """Conjunction of ``col = value`` and ``col != value`` tests; NULL fails both, as in SQL."""
-    cond = F.lit(True)
-    for c, v in (equal or {}).items():
-        cond = cond & (F.col(c) == F.lit(v))
-    for c, v in (not_equal or {}).items():
-        cond = cond & (F.col(c) != F.lit(v))
-    return df.where(cond)
-
-
-def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Inclusive range filter, pushed to the scan."""
-    return df.where(F.col(col).between(lo, hi))
 
 
-def filter_members(df: DataFrame, col: str, members: Sequence | None = None) -> DataFrame:
-    """Keep rows whose value is listed; ``None`` means every member and keeps all rows.
-
-    A literal list becomes an ``InSet`` predicate evaluated in the scan.
-    """
-    return df if members is None else df.where(F.col(col).isin(list(members)))
-
 
 def filter_member_table(df: DataFrame, members: DataFrame, on: str, member_col: str = "member") -> DataFrame:
     """Keep rows whose ``on`` value equals a member listed in another DataFrame.

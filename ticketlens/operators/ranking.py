@@ -25,9 +25,3 @@ def top_k(report: DataFrame, order: Sequence[Column], k: int, name: str = "rank"
     own top k, so at most k rows per partition reach the final step.
     """
     return with_rank(report.orderBy(*order).limit(k), order, name)
-
-
-def manual_order(df: DataFrame, col: str, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Position of each value in an explicit list (1-based; unlisted values get NULL)."""
-    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
-    return df.withColumn(name, F.when(pos > 0, pos.cast("int")))

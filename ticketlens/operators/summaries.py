@@ -51,10 +51,10 @@ def histogram(df: DataFrame, col: str = "hour", bins: int = 12) -> DataFrame:
     """Equal-width bins over the observed range of ``col``, empty bins included.
 
     Bin b holds lo + b*w <= x < lo + (b+1)*w and the last bin also holds the maximum. A
-    constant column is widened by 0.5 each way. The range is a scalar subquery (one
-    aggregate row), each value gets its bin in codegen, and only ``bins`` counts shuffle.
+    constant column is widened by 0.5 each way. Rows are counted per value first, so the
+    range and the bins come from one row per distinct value and the table is read once.
     """
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
+    values = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("x")).agg(F.count("*").alias("n"))
     raw = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bounds = raw.select(
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
@@ -66,8 +66,8 @@ def histogram(df: DataFrame, col: str = "hour", bins: int = 12) -> DataFrame:
     fixed = (F.when(F.col("x") < lo + guess.cast("double") * width, guess - 1)
              .when(F.col("x") >= lo + (guess + 1).cast("double") * width, guess + 1)
              .otherwise(guess))
-    counts = (values.select(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).alias("bin"))
-              .groupBy("bin").count())
+    counts = (values.select(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).alias("bin"), "n")
+              .groupBy("bin").agg(F.sum("n").alias("count")))
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")
             .select("bin",
@@ -124,10 +124,6 @@ def outcome_rate_columns(label: str = "target", denominator: str = "ticket_queue
     }
 
 
-def distinct_members(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of a dimension, NULL included: the domain of a filter."""
-    return df.select(col).distinct()
-
 
 def _as_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in cols])
@@ -177,13 +173,3 @@ def approx_profile(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
     one_row = df.agg(F.array(*aggs).alias("profile"))
     return (one_row.select(F.inline("profile"))
             .withColumn("has_nulls", F.col("null_count") > 0))
-
-
-def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
-    """Per-column distinct count and NULL count: exact (a shuffle of distinct values) or
-    estimated from sketches in a single scan."""
-    if exact:
-        return exact_profile(df, cols).select("column_name", F.col("distinct_count").cast("double").alias("distinct"),
-                                              "null_count", "has_nulls")
-    return approx_profile(df, cols).select("column_name", F.col("approx_distinct").alias("distinct"),
-                                           "null_count", "has_nulls")

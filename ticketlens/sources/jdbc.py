@@ -52,7 +52,3 @@ def read_jdbc_query(spark: SparkSession, sql: str, options: Mapping[str, str] |
     """Run a query inside the database (e.g. counts per queue) and return its result rows."""
     opts = dict(options or connection_options())
     return spark.read.format("jdbc").options(**opts).option("query", sql).load()
-
-
-QUEUE_COUNTS_QUERY = "SELECT ticket_queue, COUNT(*) AS count FROM tickets GROUP BY ticket_queue"
-PAID_BY_NOTICE_LEVEL_QUERY = "SELECT notice_level, COUNT(*) AS count FROM tickets WHERE ticket_queue = 'Paid' GROUP BY notice_level"
