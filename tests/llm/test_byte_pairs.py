@@ -40,5 +40,10 @@ def test_rows_and_heap_agree():
             assert encoder.ids([piece])[0].tolist() == merged_long(piece.encode(), own)
 
 
+def test_null_ids_decode_to_null(spark):
+    rows = spark.createDataFrame([(1, [64, 65]), (2, None), (3, [])], "i int, ids array<int>").coalesce(1)
+    assert [r["decoded"] for r in decode_ids(rows, ranks()).orderBy("i").collect()] == [b"ab", None, b""]
+
+
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks(), PATTERN).collect() == []

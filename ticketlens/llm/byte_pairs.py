@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ NONE = np.int64(1) << 40
 #: Longer pieces take a heap instead of a row, since a row needs a round for each merge.
 LONGEST_ROW = 128
 #: Pieces whose ids a worker keeps before it starts anew.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -164,16 +165,16 @@ class BytePairEncoder:
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null one."""
-        pieces = [self.find(t or "") for t in texts]
         if len(self.known) > KEPT_PIECES:
             self.known = {}
-        new = set().union(*pieces).difference(self.known)
-        self.known.update(self._encode(list(new)))
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.int32) for p in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_ROW:
-                del self.known[piece]
-        return found
+        pieces = [self.find(t or "") for t in texts]
+        found = [list(map(self.known.get, own)) for own in pieces]
+        new = {p for own, ids in zip(pieces, found, strict=True) if None in ids for p, i in zip(own, ids, strict=True) if i is None}
+        encoded = self._encode(list(new))
+        result = [np.frombuffer(b"".join(ids if None not in ids else [i or encoded[p] for p, i in zip(own, ids, strict=True)]), dtype=np.int32)
+                  for own, ids in zip(pieces, found, strict=True)]
+        self.known.update((p, i) for p, i in encoded.items() if len(p) <= LONGEST_ROW)
+        return result
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
@@ -201,14 +202,22 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> Data
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the column decoded: the bytes that its ``ids`` stand for; null for null ids."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
     kept = [c for c in encoded.columns if c != "decoded"]
-    schema = encoded.select(*kept, F.lit(b"").alias("decoded")).schema
+    schema = encoded.select(*kept, F.lit(None).cast("binary").alias("decoded")).schema
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        table = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(token, ids.values.to_pylist())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.binary())], names=[*kept, "decoded"])
+            ids = batch["ids"]
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            _, offsets, data = table.take(ids.flatten()).buffers()  # the tokens' bytes, one behind the other
+            starts = np.frombuffer(offsets, dtype=np.int32)[ends] if ends[-1] else ends.astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts.tobytes()), data or pa.py_buffer(b"")])
+            texts = pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), texts], names=[*kept, "decoded"])
 
     return encoded.select(*kept).mapInArrow(decoded, schema)
