@@ -102,5 +102,18 @@ def test_pruned_knn_matches_result_sql(spark):
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     train, test = md._train_test(spark, base)
-    pred = knn_classify(train, test, k=5, block_rows=60, cell_rows=25)
+    pred = knn_classify(train, test, k=5, block_rows=10, cells=15)
     assert_same_rows(pred.select("ticket_number", "actual", "predicted"), base, md.KNN_PREDICTIONS_SQL)
+
+
+def test_knn_with_ties_repeated_rows_and_no_training_rows(spark):
+    from ticketlens.operators.knn import knn_classify
+
+    schema = "ticket_number string, features array<double>, label int"
+    train = spark.createDataFrame([(f"a{i}", [0.0, 0.0], 1) for i in range(6)] + [("b1", [3.0, 0.0], 0), ("b2", [3.0, 4.0], 2)], schema)
+    test = spark.createDataFrame([("same", [0.0, 0.0], 1), ("between", [2.0, 0.0], 0), ("far", [9.0, 9.0], 2)], schema)
+    pred = {r["ticket_number"]: r["predicted"] for r in knn_classify(train, test, k=2, block_rows=2, cells=4).collect()}
+    # "between" has b1 at 1 and a0 at 2; "far" has b2 at 7.8 and b1 at 10.8.
+    assert pred == {"same": 1, "between": 0, "far": 2}
+    none = knn_classify(train.limit(0), test, k=2).collect()
+    assert len(none) == 3 and all(r["predicted"] is None for r in none)

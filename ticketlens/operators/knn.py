@@ -1,19 +1,15 @@
 """Exact k-nearest-neighbour classification as a blocked, pruned Spark job.
 
-Work is split into co-groups that each hold at most ``block_rows`` training rows and at
-most ``block_rows`` test rows; a task computes their distances with NumPy in chunks and
-emits only each test row's k best candidates. A window over each test row's candidates
-keeps the overall k nearest, and a grouped vote decides the class. No pair of rows is
-ever materialised as a Spark row.
-
-When the training side exceeds one block, it is cut into Voronoi cells around pivots
-(training rows chosen by a hash of their key). The triangle inequality then bounds, for
-every test row, the distance of its k-th neighbour from above (pivot distance plus the
-pivot's k-th smallest member distance, over cells holding at least k rows) and each
-cell's distances from below (pivot distance minus the cell radius). Only cells whose
-lower bound does not exceed the upper bound are searched, which keeps the result exact
-while skipping far cells. Cells and their test rows are split into sub-blocks so that
-no co-group outgrows ``block_rows`` on either side, whatever the skew.
+Training rows are cut into cells around pivots, which are training rows chosen by a hash of
+their key. A test row first searches the cell of its nearest pivot. The k-th distance found
+there bounds the rest of its search: it visits another cell only if the bounding box of that
+cell's rows lies no farther away, which keeps the result exact.
+
+Cells and the test rows that visit them are dealt into co-groups that hold at most about
+``block_rows`` rows of each side, whatever the skew. A task computes their distances with
+NumPy in chunks and emits only each test row's k best candidates, so no pair of rows is ever
+a Spark row. A window over each test row's candidates keeps the overall k nearest, and a
+grouped vote decides the class.
 """
 
 from __future__ import annotations
@@ -30,10 +26,6 @@ from ticketlens.sources.storage import checkpointed
 CANDIDATE_SCHEMA = "test_key string, train_key string, distance double, train_label int"
 
 
-def _block(key: str, blocks: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
-
-
 def _nearest_in_block(k: int, chunk: int):
     def run(_, train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
         if train.empty or test.empty:
@@ -47,11 +39,7 @@ def _nearest_in_block(k: int, chunk: int):
         take = min(k, len(train))
         out = []
         for start in range(0, len(test), chunk):
-            x = x_all[start:start + chunk]
-            d2 = np.zeros((len(x), len(y)))
-            for j in range(y.shape[1]):  # summed feature by feature, in order
-                diff = x[:, j:j + 1] - y[None, :, j]
-                d2 += diff * diff
+            d2 = _squared_distances(x_all[start:start + chunk], y, y)
             kth = np.partition(d2, take - 1, axis=1)[:, take - 1:take]
             below = d2 < kth
             need = take - below.sum(axis=1, keepdims=True)
@@ -68,42 +56,36 @@ def _nearest_in_block(k: int, chunk: int):
     return run
 
 
-def _distances(x: np.ndarray, points: np.ndarray) -> np.ndarray:
-    d2 = np.zeros((len(x), len(points)))
-    for j in range(points.shape[1]):
-        diff = x[:, j:j + 1] - points[None, :, j]
-        d2 += diff * diff
-    return np.sqrt(d2)
-
-
-def _matrix(pdf: pd.DataFrame, width: int) -> np.ndarray:
-    if pdf.empty:
-        return np.zeros((0, width))
-    return np.vstack(pdf["features"].to_numpy()).astype(np.float64)
+def _squared_distances(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """From each row of ``x`` to each box between ``low`` and ``high``; a box may be a point."""
+    d2 = np.zeros((len(x), len(low)))
+    for j in range(low.shape[1]):  # summed feature by feature, in order
+        gap = x[:, j:j + 1] - np.clip(x[:, j:j + 1], low[None, :, j], high[None, :, j])
+        d2 += gap * gap
+    return d2
 
 
 def _assign_cells(pivots: np.ndarray):
     def run(batches):
         for pdf in batches:
-            d = _distances(_matrix(pdf, pivots.shape[1]), pivots)
-            cell = d.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=np.int64)
-            yield pdf.assign(cell=cell.astype(np.int32), pdist=d[np.arange(len(pdf)), cell] if len(pdf) else [])
+            if len(pdf):
+                d2 = _squared_distances(np.vstack(pdf["features"].to_numpy()), pivots, pivots)
+                yield pdf.assign(cell=d2.argmin(axis=1).astype(np.int32))
     return run
 
 
-def _candidate_cells(pivots: np.ndarray, radius: np.ndarray, kth: np.ndarray):
-    present = np.isfinite(radius)
+def _other_cells(cells: np.ndarray, low: np.ndarray, high: np.ndarray):
+    """Copies each test row to the cells, besides its own, whose boxes its reach touches."""
     slack = 1e-9
 
     def run(batches):
         for pdf in batches:
-            d = _distances(_matrix(pdf, pivots.shape[1]), pivots)
-            upper = np.min(d + kth[None, :], axis=1) if len(pdf) else np.zeros(0)
-            lower = d - np.where(present, radius, 0.0)[None, :]
-            keep = present[None, :] & (lower <= upper[:, None] * (1 + slack) + slack)
-            rows, cells = np.nonzero(keep)
-            yield pd.DataFrame({"key": pdf["key"].to_numpy()[rows], "features": pdf["features"].to_numpy()[rows],
-                                "label": pdf["label"].to_numpy()[rows], "cell": cells.astype(np.int32)})
+            if len(pdf):
+                reach = pdf["reach"].fillna(np.inf).to_numpy()[:, None]
+                near = np.sqrt(_squared_distances(np.vstack(pdf["features"].to_numpy()), low, high)) <= reach * (1 + slack) + slack
+                rows, columns = np.nonzero(near & (cells[None, :] != pdf["cell"].to_numpy()[:, None]))
+                yield pd.DataFrame({"key": pdf["key"].to_numpy()[rows], "features": pdf["features"].to_numpy()[rows],
+                                    "cell": cells[columns]})
     return run
 
 
@@ -127,74 +109,54 @@ def _vote(candidates: DataFrame, test: DataFrame, k: int, key: str) -> DataFrame
     return test.select(key, F.col("label").alias("actual")).join(predicted, key, "left")
 
 
-def _nearest(tr: DataFrame, te: DataFrame, keys: list[str], k: int, chunk: int) -> DataFrame:
-    return (tr.groupBy(*keys).cogroup(te.groupBy(*keys))
-            .applyInPandas(_nearest_in_block(k, chunk), CANDIDATE_SCHEMA))
+def _searched(train: DataFrame, test: DataFrame, k: int, block_rows: int, chunk: int) -> DataFrame:
+    """The candidates that test rows find in the cells they are placed in.
+
+    A crowded cell is dealt into parts on either side, and each pair of parts is a co-group.
+    """
+    parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+    split = parts(train, "train_parts").join(parts(test, "test_parts"), "cell")
+    dealt = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    copied = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = ["cell", "train_part", "test_part"]
+    train = train.join(split, "cell").select("cell", "key", "features", "label", dealt("train_parts").alias("train_part"),
+                                             copied("test_parts").alias("test_part"))
+    test = test.join(split, "cell").select("cell", "key", "features", dealt("test_parts").alias("test_part"),
+                                           copied("train_parts").alias("train_part"))
+    return train.groupBy(*own).cogroup(test.groupBy(*own)).applyInPandas(_nearest_in_block(k, chunk), CANDIDATE_SCHEMA)
 
 
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 50_000,
-                 chunk: int = 128, key: str = "ticket_number", cell_rows: int | None = None,
-                 max_pivots: int = 4_096) -> DataFrame:
+                 chunk: int = 128, key: str = "ticket_number", cells: int | None = None) -> DataFrame:
     """Predict each test row from its k nearest training rows (Euclidean distance).
 
     Ties in distance go to the lower training key. If any neighbour is at distance 0 only
     those vote, one vote each; otherwise each votes 1/distance. The class with the
-    largest total wins, ties to the lower label. ``block_rows`` bounds the rows of each
-    side in one task and ``chunk`` the test rows whose distances are held at once
-    (chunk x block_rows doubles, about 50 MB by default). Beyond one block of training
-    rows, cells of about ``cell_rows`` rows (default ``block_rows``) around at most
-    ``max_pivots`` pivots prune the search. With cells of block size a test row is copied
-    to at most as many co-groups as plain blocking would use, so pruning only removes
-    work; smaller cells prune more on low-dimensional data but copy unprunable test rows
-    more often. The driver reads only row counts, the pivots and per-cell statistics, all
-    bounded by ``max_pivots``.
+    largest total wins, ties to the lower label. Without training rows, predictions are
+    null. ``block_rows`` bounds the rows of each side in one task and ``chunk`` the test rows
+    whose distances are held at once (chunk x block_rows doubles, about 50 MB by default).
+    There are ``cells`` cells, by default the cube root of the number of training rows: more
+    of them skip more rows, but copy test rows that reach far more often. The driver reads
+    only the pivots and the cells' bounding boxes.
     """
-    sizes = train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t"))) \
-        .agg(F.sum("t").alias("train"), F.sum(1 - F.col("t")).alias("test")).collect()[0]
-    n_train, n_test = sizes["train"] or 0, sizes["test"] or 0
     # Fresh aliases: both sides usually derive from one table and must not share attributes.
     tr = train.select(F.col(key).alias("key"), F.col("features").alias("features"), F.col("label").alias("label"))
-    te = test.select(F.col(key).alias("key"), F.col("features").alias("features"), F.lit(-1).alias("label"))
-
-    if n_train <= block_rows:
-        test_blocks = max(1, math.ceil(n_test / block_rows))
-        tr_keyed = tr.withColumn("cell", F.lit(0)).withColumn("s", F.lit(0)) \
-            .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(test_blocks - 1))))
-        te_keyed = te.withColumn("cell", F.lit(0)).withColumn("s", F.lit(0)).withColumn("t", _block("key", test_blocks))
-        return _vote(_nearest(tr_keyed, te_keyed, ["cell", "s", "t"], k, chunk), test, k, key)
-
-    n_pivots = int(min(max_pivots, max(2, math.ceil(n_train / (cell_rows or block_rows)))))
-    pivot_rows = tr.orderBy(F.xxhash64("key"), "key").limit(n_pivots).select("features").collect()
-    pivots = np.array([r["features"] for r in pivot_rows], dtype=np.float64)
-    n_pivots = len(pivots)
-
-    cell_schema = "key string, features array<double>, label int, cell int, pdist double"
-    cells = checkpointed(tr.mapInPandas(_assign_cells(pivots), cell_schema))
-    nearest_members = Window.partitionBy("cell").orderBy("pdist")
-    stats = (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pdist").alias("radius"))
-             .join(cells.withColumn("_r", F.row_number().over(nearest_members)).where(F.col("_r") <= k)
-                   .groupBy("cell").agg(F.max("pdist").alias("kth"), F.count(F.lit(1)).alias("m")), "cell")
-             .collect())
-    radius = np.full(n_pivots, np.inf)
-    kth = np.full(n_pivots, np.inf)
-    train_split = [0] * n_pivots
-    for r in stats:
-        radius[r["cell"]] = r["radius"]
-        if r["m"] >= k:
-            kth[r["cell"]] = r["kth"]
-        train_split[r["cell"]] = max(1, math.ceil(r["n"] / block_rows))
-
-    cand_schema = "key string, features array<double>, label int, cell int"
-    cand = checkpointed(te.mapInPandas(_candidate_cells(pivots, radius, kth), cand_schema))
-    test_split = [0] * n_pivots
-    for r in cand.groupBy("cell").count().collect():
-        test_split[r["cell"]] = max(1, math.ceil(r["count"] / block_rows))
-
-    s_of = F.element_at(F.lit(train_split), F.col("cell") + 1)
-    t_of = F.element_at(F.lit(test_split), F.col("cell") + 1)
-    tr_keyed = (cells.where(t_of > 0).select("key", "features", "label", "cell")
-                .withColumn("s", F.pmod(F.xxhash64("key"), s_of).cast("int"))
-                .withColumn("t", F.explode(F.sequence(F.lit(0), t_of - 1))))
-    te_keyed = (cand.withColumn("t", F.pmod(F.xxhash64("key"), t_of).cast("int"))
-                .withColumn("s", F.explode(F.sequence(F.lit(0), s_of - 1))))
-    return _vote(_nearest(tr_keyed, te_keyed, ["cell", "s", "t"], k, chunk), test, k, key)
+    te = test.select(F.col(key).alias("key"), F.col("features").alias("features"))
+    cells = cells or max(1, math.ceil(train.count() ** (1 / 3)))
+    pivots = np.array([r["features"] for r in tr.orderBy(F.xxhash64("key"), "key").limit(cells).select("features").collect()])
+    if not len(pivots):
+        return _vote(train.sparkSession.createDataFrame([], CANDIDATE_SCHEMA), test, k, key)
+
+    placed = checkpointed(tr.mapInPandas(_assign_cells(pivots), "key string, features array<double>, label int, cell int"))
+    own = checkpointed(te.mapInPandas(_assign_cells(pivots), "key string, features array<double>, cell int"))
+    first = checkpointed(_searched(placed, own, k, block_rows, chunk))
+
+    feature = [F.get("features", F.lit(j)) for j in range(pivots.shape[1])]
+    boxes = placed.groupBy("cell").agg(F.array(*map(F.min, feature)).alias("low"), F.array(*map(F.max, feature)).alias("high")).collect()
+    numbers, low, high = (np.array([b[c] for b in boxes]) for c in ("cell", "low", "high"))
+    by_distance = Window.partitionBy("test_key").orderBy("distance")
+    reach = (first.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") == k)
+             .select(F.col("test_key").alias("key"), F.col("distance").alias("reach")))
+    others = checkpointed(own.join(reach, "key", "left").mapInPandas(
+        _other_cells(numbers.astype(np.int32), low, high), "key string, features array<double>, cell int"))
+    return _vote(first.union(_searched(placed, others, k, block_rows, chunk)), test, k, key)
