@@ -4,9 +4,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ticketlens.plans import dashboard_sheets as ds
+from ticketlens.plans import export_loading as el
+from ticketlens.plans import table_builds as tb
 from ticketlens.plans import ticket_reports as tr
 from ticketlens.schema import EXTRACT_SCHEMA, TICKET_COLUMNS
 from ticketlens.sources.storage import cache_path, fresh_path
@@ -67,11 +70,11 @@ def test_cached_result_is_reused(spark):
 
     def build():
         calls.append(1)
-        return read_table(spark, BASE, "ticket_extract").groupBy("target").count()
+        return spark.createDataFrame([("Paid", len(calls))], "target string, count long")
 
     first = _sorted(load_or_compute(spark, path, build), ["target", "count"])
     second = _sorted(load_or_compute(spark, path, build), ["target", "count"])
-    assert first == second
+    assert first == second == [("Paid", 1)]  # a second computation would count 2
     assert os.path.exists(path.replace("file:", "") + "/_SUCCESS")
 
 
@@ -91,6 +94,19 @@ def test_save_table_refuses_to_overwrite(spark):
         save_table(df, path)
 
 
+def test_second_build_of_a_named_table_fails_and_keeps_the_first(spark, tmp_path):
+    builds = {
+        "year": lambda table: tb.build_year_slice(spark, BASE, table=table),
+        "sample": lambda table: tb.build_modeling_sample(spark, BASE, table=table),
+        "exports": lambda table: el.load_ticket_exports(spark, BASE, table, f"{table}_quarantine"),
+    }
+    for name, build in builds.items():
+        rows = build(f"{tmp_path}/{name}").count()
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            build(f"{tmp_path}/{name}")
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == rows > 0
+
+
 def test_extract_snapshot_is_partitioned_and_pruned(spark):
     path = fresh_path(spark, "test", "snapshot")
     write_extract(read_table(spark, BASE, "ticket_extract"), path)

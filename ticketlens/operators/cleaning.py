@@ -93,12 +93,12 @@ def collapse_rare(df: DataFrame, col: str = "vehicle_make", min_count: int = 50,
 
     The counts are an aggregate (one row per distinct value, combined map-side) joined back
     on the value, so a value that holds a third of all rows costs no more than a small one;
-    the adaptive planner broadcasts the count table when it is small.
+    the adaptive planner broadcasts the count table when it is small. NULL has a count too:
+    without a NULL filter on one side, both sides of the join read the same shuffled rows.
     """
     target = out or col
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col).count()
-              .select(F.col(col).alias("_value"), F.col("count").alias("_value_count")))
-    joined = df.join(counts, df[col] == counts["_value"], "left")
+    counts = df.groupBy(col).count().select(F.col(col).alias("_value"), F.col("count").alias("_value_count"))
+    joined = df.join(counts, df[col].eqNullSafe(counts["_value"]), "left")
     replaced = (F.when(F.col(col).isNull(), F.lit(None).cast("string"))
                 .when(F.col("_value_count") >= min_count, F.col(col))
                 .otherwise(F.lit(other)))

@@ -59,9 +59,13 @@ SELECT ticket_number, {_ZIP_SQL} AS zipcode, {_LABEL_SQL} AS target, ticket_queu
 FROM ({DISTINCT_TICKETS_SQL})"""
 
 
-def build_modeling_sample(spark: SparkSession, base_dir: str, fraction: float = 0.07) -> DataFrame:
-    """Draw the 7% modelling sample (2000-2018, no hearing requests) and save it as a new table."""
-    path = fresh_path(spark, "tables", "tickets_sample")
+def build_modeling_sample(spark: SparkSession, base_dir: str, fraction: float = 0.07, table: str | None = None) -> DataFrame:
+    """Draw the 7% modelling sample (2000-2018, no hearing requests) and save it as a new table.
+
+    ``table`` is the folder to write, which must not exist yet; by default, a new one in the
+    shared folder.
+    """
+    path = table or fresh_path(spark, "tables", "tickets_sample")
     save_table(modeling_sample(read_table(spark, base_dir, "tickets"), fraction=fraction), path)
     return _typed(spark.read.parquet(path), ["ticket_number", *SAMPLE_COLUMNS])
 
@@ -75,9 +79,13 @@ WHERE year BETWEEN 2000 AND 2018 AND ticket_queue IS NOT NULL AND ticket_queue <
   AND {_DRAW_SQL.format(purpose='sample', seed=0)} < 0.07"""
 
 
-def build_year_slice(spark: SparkSession, base_dir: str, year: int = 2017) -> DataFrame:
-    """Copy every labelled, cleaned ticket of one year except hearing requests into a new table."""
-    path = fresh_path(spark, "tables", f"tickets_{year}")
+def build_year_slice(spark: SparkSession, base_dir: str, year: int = 2017, table: str | None = None) -> DataFrame:
+    """Copy every labelled, cleaned ticket of one year except hearing requests into a new table.
+
+    ``table`` is the folder to write, which must not exist yet; by default, a new one in the
+    shared folder.
+    """
+    path = table or fresh_path(spark, "tables", f"tickets_{year}")
     save_table(year_slice(read_table(spark, base_dir, "tickets"), year), path)
     cols = ["ticket_number", "target", "ticket_queue", "zipcode", "issue_date", "year", "month",
             "fine_level2_amount", "community_area_name"]
