@@ -32,6 +32,19 @@ def test_repeats_inside_a_text_and_short_ones(spark):
     assert got[2]["text"] == f"{c} Short one. Short one." and got[3]["text"] == "Short one. Short one. x"
 
 
+def test_passages_without_sentence_marks(spark):
+    """Texts made up for the test: whole copies, and a passage of 50 words amid others, none with a mark or line break."""
+    rng = random.Random(7)
+    own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (300, 50, 40, 45, 60, 70)]
+    passage, chant = own[1], "la " * 400
+    rows = [(1, own[0]), (2, own[0].upper()), (3, f"{own[2]} {passage} {own[3]}"), (4, f"{own[4]} {passage} {own[5]}"), (5, chant), (6, chant)]
+    got = cleaned(spark, rows)
+    assert [got[i]["text"] for i in (1, 3, 5)] == [own[0], rows[2][1], chant]
+    assert got[2]["text"] == got[6]["text"] == ""
+    left = got[4]["text"]
+    assert left.startswith(own[4]) and left.endswith(own[5]) and len(left.split()) <= 60 + 70 + 30
+
+
 def test_odd_rows(spark):
     long = "word " * 50_000
     got = cleaned(spark, [(1, None), (2, ""), (3, " \n "), (4, long), (5, "é" * 9), (6, "a b\n" * 60), (7, "a b\n" * 60)])

@@ -11,29 +11,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.tables import arrow_columns, unused_name
-from ticketlens.llm.text_hashing import Sums, text_bytes, words
+from ticketlens.llm.text_hashing import Sums, runs, text_bytes, words
 from ticketlens.sources.storage import stored
 
 #: Long sentences are cut at these marks too, so that a passage quoted from their middle is found.
 ENDS_SENTENCE = np.zeros(256, dtype=bool)
 ENDS_SENTENCE[list(b".!?,;:")] = True
+#: Words after which a sentence is long, and is cut at words chosen by their neighbourhood.
+LONG_SENTENCE = 12
+#: Word pairs on either side that a chosen pair is compared with.
+REACH = 2
+
+
+def chosen_words(hashes: np.ndarray) -> np.ndarray:
+    """True for words that end a pair whose hash is below those of the ``REACH`` pairs on either side.
+
+    About one word in five is chosen, by its neighbours alone, so a passage has the same ones
+    wherever it stands. None is chosen where few words repeat over and over.
+    """
+    chosen = np.zeros(len(hashes), dtype=bool)
+    pairs = runs(hashes, 2)
+    n = len(pairs) - 2 * REACH
+    if n > 0:
+        middle = pairs[REACH:REACH + n]
+        chosen[REACH + 1:REACH + 1 + n] = np.all(
+            [middle < pairs[i:i + n] for i in range(2 * REACH + 1) if i != REACH], axis=0)
+    return chosen
 
 
 def sentence_runs(text: str | None, sentences: int, least_words: int):
     """(run hashes, sentence after each run's last, first bytes of the sentences) of ``text``.
 
-    A sentence ends with a word that ends in one of . ! ? , ; : or at a line break. Entry i is the
-    run that starts with sentence i: ``sentences`` of them, or more until it has
-    ``least_words`` words. The last sentences, from which no full run starts, have no entry.
+    A sentence ends with a word that ends in one of . ! ? , ; : or at a line break, and from its
+    ``LONG_SENTENCE``-th word on also with a chosen word. Entry i is the run that starts with
+    sentence i: ``sentences`` of them, or more until it has ``least_words`` words. The last
+    sentences, from which no full run starts, have no entry. A text of ``least_words`` words
+    without any full run is one sentence and one run.
     """
     data = np.append(text_bytes(text), np.uint8(10))
     hashes, starts, ends = words(text)
     if not len(hashes):
         return hashes, starts, starts
-    stops = np.flatnonzero(ENDS_SENTENCE[data[ends - 1]] | (data[ends] == 10)) + 1
+    marked = ENDS_SENTENCE[data[ends - 1]] | (data[ends] == 10)
+    place = np.arange(len(hashes))
+    long = place - np.maximum.accumulate(np.where(marked, place, -1)) >= LONG_SENTENCE
+    stops = np.flatnonzero(marked | long & chosen_words(hashes)) + 1
     first = np.concatenate([[0], stops[stops < len(hashes)], [len(hashes)]])  # word that starts each sentence
     until = np.maximum(np.arange(len(first) - 1) + sentences, np.searchsorted(first, first[:-1] + least_words))
     until = until[until < len(first)]
+    if not len(until) and len(hashes) >= least_words:
+        first, until = np.array([0, len(hashes)]), np.array([1])
     return Sums(hashes).of(first[:len(until)], first[until]), until, starts[first[:-1]]
 
 
