@@ -78,6 +78,19 @@ def test_similar_documents_share_a_sequence(spark):
     assert mixed.mean() <= 0.25
 
 
+def test_copies_meet_though_all_documents_share_their_common_words(spark, monkeypatch):
+    """40 texts made up for the test, 5 copies of each, dealt over many shards."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 10_000)
+    rng = random.Random(4)
+    common, rare = [["".join(rng.choices("aeinrst", k=n)) for _ in range(200)] for n in (3, 7)]
+    texts = [" ".join([*common, *rng.sample(rare, 40)]) for _ in range(40)]
+    data = [(i, texts[i % 40], 1, "x") for i in range(200)]
+    pieces = pack(spark.createDataFrame(data, SCHEMA), TOKENIZER, 2, window=512).toPandas()
+    shard = pieces.groupby("doc_id")["sequence_id"].first() // (1 << 32)
+    assert shard.nunique() >= 5
+    assert np.mean([shard[i] == shard[(i + 40) % 200] for i in range(200)]) >= 0.8
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     write_token_shards(empty, str(tmp_path / "none"), TOKENIZER, 2)

@@ -1,7 +1,9 @@
 """Training sequences filled with documents that resemble each other.
 
-Documents are dealt into shards so that those with similar words tend to meet. Each shard has
-an inverted index with BM25 weights. A document starts a sequence; those not used yet that
+Documents are put in an order in which those with similar words tend to be near each other: by
+the guides, a few documents of the corpus, that they resemble most, and then by terms that
+similar documents are likely to share. The order is cut into shards. Each shard has an
+inverted index with BM25 weights. A document starts a sequence; those not used yet that
 answer it best fill the rest, and the last of them is cut and starts the next sequence. So
 only the last sequence of a shard has room left.
 """
@@ -11,23 +13,67 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.text_hashing import mixed
 from ticketlens.llm.tokens import WordTokenizer
 from ticketlens.sources.storage import stored
 
-#: Ids that a shard holds on average.
+#: Ids that a shard holds on average; it is cut in two when it has twice as many.
 SHARD_TOKENS = 1 << 20
-#: Documents are first parted by one of their terms into so many routes.
-ROUTES = 4096
+#: Tasks that pack shards, at most.
+MOST_TASKS = 1 << 14
+#: Documents that others are compared with to find their place, and how many of the most similar ones count.
+GUIDES, NEAREST_GUIDES = 64, 3
+#: Terms of least hash that order the documents with the same guides.
+LEAST_TERMS = 4
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def bm25(idf: np.ndarray, often: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    """Weights of terms that stand so often in a document of ``length`` ids."""
+    return idf * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_length))
+
+
+class Places:
+    """Sort keys that bring similar documents together, however many there are."""
+
+    def __init__(self, guides: list[np.ndarray], idf: np.ndarray, mean_length: float) -> None:
+        self.guides = np.zeros((len(idf), len(guides)), dtype=np.float32)
+        for i, guide in enumerate(guides):
+            term, often = np.unique(guide, return_counts=True)
+            weight = bm25(idf[term], often, len(guide), mean_length)
+            self.guides[term, i] = weight / np.linalg.norm(weight)
+        seeds = np.arange(LEAST_TERMS, dtype=np.uint64)[:, None] << np.uint64(32)
+        self.hashes = (mixed(seeds + np.arange(len(idf), dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+    def of(self, ids: np.ndarray) -> bytes:
+        """The key of a document: its most similar guides, then its least hashes."""
+        term = np.unique(ids)
+        near = np.argsort(-self.guides[term].sum(axis=0), kind="stable")[:NEAREST_GUIDES]
+        least = self.hashes[:, term].min(axis=1, initial=0xFFFFFFFF)
+        return near.astype(np.uint8).tobytes() + least.astype(">u4").tobytes()
+
+
+def shards(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
+    """``rows``, each with its ids last, in lists of ``size`` to twice as many ids; a sole list may have fewer."""
+    held, n = [], 0
+    for row in rows:
+        held.append(row)
+        n += len(row[-1])
+        if n >= 2 * size:
+            ends = np.cumsum([len(r[-1]) for r in held])
+            cut = int(np.searchsorted(ends, size)) + 1
+            yield held[:cut]
+            held, n = held[cut:], n - int(ends[cut - 1])
+    if held:
+        yield held
+
+
 class Bm25Index:
     """Inverted lists of one shard's documents, each given by its ids."""
 
@@ -37,7 +83,7 @@ class Bm25Index:
         sizes = [len(t) for t in self.terms]
         term, often = np.concatenate(self.terms), np.concatenate([n for _, n in found]).astype(float)
         length = np.repeat([len(d) for d in docs], sizes)
-        weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_length))
+        weight = bm25(idf[term], often, length, mean_length)
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = np.repeat(np.arange(len(docs)), sizes)[order], weight[order]
         self.begin = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(idf)))])
@@ -87,14 +133,14 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
                 ids = [np.concatenate([encode(t.as_py()), end]) for t in part["text"]]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "n": pa.array([len(i) for i in ids], pa.int64()),
-                    "route": pa.array([int(i[np.argmin(mixed(i[:-1].astype(np.uint64)))] if len(i) > 1 else 0) % ROUTES for i in ids], pa.int32()),
                     "ids": pa.array([i.astype(kind).tobytes() for i in ids], pa.binary())})
 
+    spark = docs.sparkSession
     vocabulary = WordTokenizer(tokenizer).tokenizer.get_vocab_size()
     terms = max(vocabulary, end_id + 1)
     kind = np.uint16 if terms <= 1 << 16 else np.uint32
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .mapInArrow(encoded, "doc_id long, n long, route int, ids binary"), "packing_ids", compression="zstd")
+                   .mapInArrow(encoded, "doc_id long, n long, ids binary"), "packing_ids", compression="zstd")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(terms, dtype=np.int64)
@@ -111,19 +157,31 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
         have[term] = n
     idf, mean_length = np.log(1 + (n_docs - have + 0.5) / (have + 0.5)), n_ids / max(1, n_docs)
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "n"], kind="stable")
-        docs = [np.frombuffer(i, dtype=kind) for i in group["ids"]]
-        doc_id, first = group["doc_id"].array, int(group["shard"].iloc[0]) << 32
-        pieces = filled(Bm25Index(docs, idf, mean_length), [len(d) for d in docs], window)
-        return pd.DataFrame([(doc_id[d], start, length, len(docs[d]), first + sequence, offset,
-                              docs[d][start:start + length].astype(np.uint32).tobytes())
-                             for d, start, length, sequence, offset in pieces],
-                            columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-
-    total = texts.groupBy("route").agg(F.sum("n").alias("own"))
-    before = F.sum("own").over(Window.orderBy("route")) - F.col("own")  # at most ROUTES rows
-    place = F.pmod(F.xxhash64("doc_id", "n"), F.lit(1 << 20)) / (1 << 20)
-    return (texts.join(total.withColumn("before", before), "route")
-            .withColumn("shard", F.floor((F.col("before") + F.col("own") * place) / SHARD_TOKENS))
-            .select("shard", "doc_id", "n", "ids").groupBy("shard").applyInPandas(packed, PIECES))
+    chance = F.xxhash64("doc_id", "n")
+    drawn = [r[0] for r in texts.orderBy(F.col("n") < 100, chance).select(chance).limit(GUIDES).collect()]
+    guides = [np.frombuffer(r["ids"], dtype=kind)[:-1] for r in texts.where((F.col("n") > 1) & chance.isin(drawn)).select("ids").limit(GUIDES).collect()]
+    places = spark.sparkContext.broadcast(Places(guides, idf, mean_length))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [places.value.of(np.frombuffer(i.as_buffer(), dtype=kind)[:-1]) for i in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *batch.columns], names=["place", *batch.schema.names])
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((doc_id, np.frombuffer(ids, dtype=kind)) for batch in batches
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True))
+        for number, shard in enumerate(shards(rows, size), TaskContext.get().partitionId() << 16):
+            doc_id, docs = zip(*shard, strict=True)
+            pieces = filled(Bm25Index(docs, idf, mean_length), [len(d) for d in docs], window)
+            columns = zip(*((doc_id[d], start, length, len(docs[d]), (number << 32) + sequence, offset,
+                             docs[d][start:start + length].astype(np.uint32).tobytes())
+                            for d, start, length, sequence, offset in pieces), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 6 + [pa.binary()], strict=True)],
+                                             names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+
+    size = SHARD_TOKENS
+    tasks = min(MOST_TASKS, max(1, -(-n_ids // size)))
+    order = ["place", "doc_id", "n"]
+    return (texts.mapInArrow(placed, "place binary, doc_id long, n long, ids binary")
+            .repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            .select("doc_id", "ids").mapInArrow(packed, PIECES))
