@@ -1,4 +1,7 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity by the nearest labelled examples under TF-IDF cosine over telling terms.
+
+Only terms whose presence differs most between the labels count: with all terms, the subject
+of a text outweighs the few words that make it toxic. Over those terms the search is exact.
 
 The examples lie in a block-max inverted index: for each term, the weights of the examples
 that have it, cut into blocks of examples, and the greatest weight per block. A document is
