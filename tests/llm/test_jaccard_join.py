@@ -4,7 +4,7 @@ import re
 import pandas as pd
 import pytest
 
-from ticketlens.llm.jaccard_join import jaccard_classes
+from ticketlens.llm.jaccard_join import banding, jaccard_classes
 
 
 def brute_force(rows, length, percent):
@@ -63,3 +63,9 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(3, "a b"), (3, "a b"), (1, "a b"), (None, "a b")], "doc_id long, text string")
     got = sorted((tuple(r) for r in jaccard_classes(docs).collect()), key=str)
     assert got == [(1, 1, 1), (3, 1, 1), (3, 1, 1), (None, 1, None)]
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 99, 100])
+def test_pairs_at_any_threshold_hardly_ever_miss_all_bands(percent):
+    bands, rows = banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1e-9

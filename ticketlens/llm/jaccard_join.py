@@ -2,7 +2,7 @@
 
 1. Each text becomes its set of word shingles. Equal sets are one from here on.
 2. Sets that agree in all minima of some band of hash functions meet in one family. The
-   bands are so many that a pair at the threshold misses them all about once in 10^9.
+   bands are so many that a pair at the threshold misses them all at most once in 10^9.
 3. Inside a family, inverted lists from shingle to sets answer, for each set, which others
    reach the overlap that the threshold demands: short lists are merged, and the few long
    ones are only probed by binary search for the sets the merge left over.
@@ -15,6 +15,7 @@ where all pairs of a group are linked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,24 +27,36 @@ from ticketlens.llm.components import connected_components
 from ticketlens.llm.text_hashing import mixed, shingles
 from ticketlens.sources.storage import stored
 
-BANDS, ROWS = 44, 6
-SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-FACTORS = (SEEDS | np.uint64(1)).astype(np.uint32)[:, None]
-SHIFTS = (SEEDS >> np.uint64(32)).astype(np.uint32)[:, None]
+#: How often a pair at the threshold may miss all bands.
+MISSED = 1e-9
+#: Hash functions in a band, and bands above which it gets fewer, at most.
+MOST_ROWS, MANY_BANDS = 6, 100
 #: The most sets, and shingles in all, that one block of a family holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 1_000_000
 #: Cost of one binary probe against one merged entry; it decides how many lists count as long.
 PROBE_COST = 1.0
 
 
-def band_keys(sets: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """(bands, hash functions in each) that a pair of that similarity misses at most at the rate ``MISSED``."""
+    for rows in range(MOST_ROWS, 0, -1):
+        agree = (percent / 100) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+        if bands <= MANY_BANDS:
+            break
+    return bands, rows
+
+
+def band_keys(sets: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key per band from the minima of its hash functions over a non-empty set."""
+    seeds = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))[:, None]
+    factors, shifts = (seeds | np.uint64(1)).astype(np.uint32), (seeds >> np.uint64(32)).astype(np.uint32)
     low = sets.astype(np.uint32)
-    minima = np.full(len(FACTORS), 0xFFFFFFFF, dtype=np.uint32)
+    minima = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(low), 2048):
-        np.minimum(minima, ((low[None, at:at + 2048] ^ SHIFTS) * FACTORS).min(axis=1), out=minima)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for part in minima.reshape(BANDS, ROWS).T:
+        np.minimum(minima, ((low[None, at:at + 2048] ^ shifts) * factors).min(axis=1), out=minima)
+    keys = np.arange(bands, dtype=np.uint64)
+    for part in minima.reshape(bands, rows).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + part)
     return keys.view(np.int64)
 
@@ -112,7 +125,7 @@ def jaccard_classes(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
                 "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                 "low": [int(s.sum().view(np.int64)) if len(s) else 0 for s in sets],
                 "high": [int(np.bitwise_xor.reduce(mixed(s)).view(np.int64)) if len(s) else 0 for s in sets],
-                "bands": [band_keys(s) if len(s) else np.zeros(0, dtype=np.int64) for s in sets]})
+                "bands": [band_keys(s, bands, rows) if len(s) else np.zeros(0, dtype=np.int64) for s in sets]})
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,6 +136,7 @@ def jaccard_classes(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links(sets, percent)], columns=["src", "dst"], dtype="int64")
 
+    bands, rows = banding(percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = stored(texts.mapInPandas(
         sketches, "doc_id long, n_shingles long, low long, high long, bands array<long>"), "jaccard_sketches")
