@@ -46,8 +46,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts that are left into sequences of 4096 ids."""
-    return pack(docs.where("trim(text) != ''"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    """Pack all documents that are left into sequences of 4096 ids; one without text is a lone end id."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
