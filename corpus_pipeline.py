@@ -15,15 +15,23 @@ from ticketlens.llm.jaccard_join import jaccard_classes
 from ticketlens.llm.packing import pack
 from ticketlens.llm.repeated_spans import remove_repeated_spans
 from ticketlens.llm.secrets import redact_secrets
+from ticketlens.llm.tables import unused_name
 from ticketlens.llm.toxicity import toxicity_scores
 from ticketlens.sources.storage import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score 0.5 or more for toxicity, as learned from the table labels."""
+    """Drop documents that score 0.5 or more for toxicity, as learned from the table labels.
+
+    The score follows from the text alone, so rows without doc_id are told apart by their texts.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    toxic = toxicity_scores(docs, labels).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    key = unused_name(docs, "key")
+    of_text = F.xxhash64(F.lit("no doc_id"), "text").bitwiseOR(F.lit(-1 << 63))  # below 0, apart from usual ids
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), of_text))
+    scores = toxicity_scores(keyed.select(F.col(key).alias("doc_id"), "text"), labels)
+    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(toxic, key, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,17 @@
-from corpus_pipeline import pack_sequences
+from corpus_pipeline import drop_toxic, pack_sequences
 
 
 def test_documents_without_text_are_packed_too(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None), (3, ""), (4, "  ")], "doc_id long, text string")
     pieces = {r["doc_id"]: r["doc_tokens"] for r in pack_sequences(spark, docs, "").collect()}
     assert set(pieces) == {1, 2, 3, 4} and pieces[2] == pieces[3] == 1
+
+
+def test_toxic_documents_without_doc_id_are_dropped(spark, tmp_path):
+    """Texts made up for the test; "grumble" stands for toxic words."""
+    bad = [i % 2 for i in range(40)]
+    rows = [(i, f"{'grumble' if b else 'meadow'} subject{i}") for i, b in enumerate(bad)]
+    spark.createDataFrame(list(enumerate(bad)), "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([*rows, (None, "grumble again"), (None, "meadow again")], "doc_id long, text string")
+    left = {tuple(r) for r in drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert left == {r for r in rows if r[0] % 2 == 0} | {(None, "meadow again")}
