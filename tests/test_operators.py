@@ -126,10 +126,10 @@ def test_knn_matches_brute_force_across_blocks(spark):
     schema = "ticket_number string, features array<double>, label int"
     expected = _brute_knn(train, test)
     tr, te = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
-    for block_rows, cell_rows in ((1000, 5000), (9, 7), (20, 3)):
-        pred = knn_classify(tr, te, k=5, block_rows=block_rows, cell_rows=cell_rows)
+    for block_rows, cells in ((1000, None), (1000, 1), (9, 7), (20, 40)):
+        pred = knn_classify(tr, te, k=5, block_rows=block_rows, cells=cells)
         got = {r.ticket_number: r.predicted for r in pred.collect()}
-        assert got == expected, (block_rows, cell_rows)
+        assert got == expected, (block_rows, cells)
         assert got["s999"] == 0  # two votes at distance 0, tie between labels 0 and 2 goes to 0
 
 

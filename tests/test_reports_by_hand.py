@@ -4,19 +4,6 @@ import pytest
 
 from ticketlens.operators import dashboard
 from ticketlens.plans import ticket_reports as tr
-from ticketlens.schema import TICKETS_SCHEMA
-
-
-@pytest.fixture
-def tickets(spark, tmp_path):
-    """Writes a tickets table from rows of a few columns; the others are null."""
-    def write(**columns):
-        rows = [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
-        full = [tuple({"ticket_number": str(i), "year": 2010, "month": 1, "hour": 9, **r}.get(f.name) for f in TICKETS_SCHEMA.fields)
-                for i, r in enumerate(rows)]
-        spark.createDataFrame(full, TICKETS_SCHEMA).write.parquet(str(tmp_path / "tickets.parquet"))
-        return str(tmp_path)
-    return write
 
 
 def rows(df):
@@ -26,15 +13,13 @@ def rows(df):
 def test_repeat_offenders_break_ties_by_plate_and_keep_missing_ones(spark, tickets):
     base = tickets(license_plate_number=["b", "b", "a", "a", None, None, None, "c"])
     assert sorted(rows(tr.repeat_offenders(spark, base))) == [(1, None, 3), (2, "a", 2), (3, "b", 2), (4, "c", 1)]
-    real = tr.repeat_offenders_with_real_plates(spark, base, k=2, most_share=0.25)
-    assert sorted(rows(real)) == [(1, "a", 2), (2, "b", 2)]
-    assert rows(tr.repeat_offenders_with_real_plates(spark, base, most_share=0.2)) == [(1, "c", 1)]
 
 
 def test_payment_rate_by_zip_joins_unusable_zips(spark, tickets):
     base = tickets(zipcode=["60601", "60601", "60602", "000000000", None, "N/A", "60601"],
                    ticket_queue=["Paid", "Notice", "Paid", "Paid", "Notice", "Dismissed", "Hearing Req"])
-    assert set(rows(tr.payment_rate_by_zip(spark, base, min_count=2))) == {("60601", 2, 0.5), (None, 3, 1 / 3)}
+    assert set(rows(tr.payment_rate_by_zip(spark, base))) == {
+        ("60601", 2, 0.5, 0.5, 0.0), ("60602", 1, 1.0, 0.0, 0.0), (None, 3, 1 / 3, 1 / 3, 1 / 3)}
 
 
 def test_hour_histogram_counts_the_highest_hour_in_the_last_bin(spark, tickets):

@@ -2,7 +2,10 @@
 
 import pytest
 
+from ticketlens.plans import corrections as co
 from ticketlens.plans import dashboard_sheets as ds
+from ticketlens.plans import lifecycle_reports as lr
+from ticketlens.plans import plate_reports as pr
 from ticketlens.plans import table_builds as tb
 from ticketlens.plans import ticket_reports as tr
 
@@ -13,7 +16,6 @@ CASES = [
     (tr.paid_by_notice_level, tr.PAID_BY_NOTICE_LEVEL_SQL),
     (tr.paid_share_by_notice_level, tr.PAID_SHARE_BY_NOTICE_LEVEL_SQL),
     (tr.repeat_offenders, tr.REPEAT_OFFENDERS_SQL),
-    (tr.repeat_offenders_with_real_plates, tr.REPEAT_OFFENDERS_WITH_REAL_PLATES_SQL),
     (tr.repeat_offender_outcomes, tr.REPEAT_OFFENDER_OUTCOMES_SQL),
     (tr.data_quality_audit, tr.DATA_QUALITY_AUDIT_SQL),
     (tr.bad_zip_values, tr.BAD_ZIP_VALUES_SQL),
@@ -47,6 +49,12 @@ CASES = [
     (tr.unit_dismissal_rates, tr.UNIT_DISMISSAL_RATES_SQL),
     (tr.contested_violations, tr.CONTESTED_VIOLATIONS_SQL),
     (tr.late_entries_by_year, tr.LATE_ENTRIES_BY_YEAR_SQL),
+    (pr.plate_history_at_issue, pr.PLATE_HISTORY_AT_ISSUE_SQL),
+    (pr.repeat_offenders_cleaned, pr.REPEAT_OFFENDERS_CLEANED_SQL),
+    (pr.violations_committed_together, pr.VIOLATIONS_COMMITTED_TOGETHER_SQL),
+    (lr.open_tickets_by_month, lr.OPEN_TICKETS_BY_MONTH_SQL),
+    (lr.time_to_payment_curve, lr.TIME_TO_PAYMENT_CURVE_SQL),
+    (co.fill_missing_areas, co.FILL_MISSING_AREAS_SQL),
     (ds.load_dashboard_extract, ds.LOAD_DASHBOARD_EXTRACT_SQL),
     (ds.outcome_rates_by_area, ds.OUTCOME_RATES_BY_AREA_SQL),
     (ds.overall_payment_rate, ds.OVERALL_PAYMENT_RATE_SQL),

@@ -3,8 +3,10 @@
 from ticketlens.functions.columns import (
     cleaned_zip,
     count_where,
+    folded,
     is_bad_zip,
     keyed_unit_draw,
+    micros,
     outcome,
     rate,
     round_half_even,
@@ -14,8 +16,10 @@ from ticketlens.functions.columns import (
 __all__ = [
     "cleaned_zip",
     "count_where",
+    "folded",
     "is_bad_zip",
     "keyed_unit_draw",
+    "micros",
     "outcome",
     "rate",
     "round_half_even",

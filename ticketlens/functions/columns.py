@@ -62,3 +62,14 @@ def round_half_even(x: Col, decimals: int = 2) -> Column:
     """Scale, round half to even, scale back: 0.125 -> 0.12, 1.015 -> 1.02 when exact."""
     scale = float(10 ** decimals)
     return F.rint(_c(x) * F.lit(scale)) / F.lit(scale)
+
+
+def micros(time: Col) -> Column:
+    """A time without zone as microseconds since 1970, whatever the session's time zone."""
+    since = (_c(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
+def folded(text: Col) -> Column:
+    """The text without leading and trailing spaces, a-z in upper case; other characters stay."""
+    return F.translate(F.trim(_c(text)), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

@@ -1,9 +1,8 @@
 """Exact k-nearest-neighbour classification as a blocked, pruned Spark job.
 
-Training rows are cut into cells around pivots, which are training rows chosen by a hash of
-their key. A test row first searches the cell of its nearest pivot. The k-th distance found
-there bounds the rest of its search: it visits another cell only if the bounding box of that
-cell's rows lies no farther away, which keeps the result exact.
+Training rows lie in the cells of a k-d tree. A test row first searches the cell it lies in. The
+k-th distance found there bounds the rest of its search: it visits another cell only if that
+cell lies no farther away, which keeps the result exact.
 
 Cells and the test rows that visit them are dealt into co-groups that hold at most about
 ``block_rows`` rows of each side, whatever the skew. A task computes their distances with
@@ -21,13 +20,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.cells import Cells, search_cells
 from ticketlens.sources.storage import checkpointed
 
+#: Training rows of the sample that the cells are cut by, per cell.
+SAMPLED = 32
 CANDIDATE_SCHEMA = "test_key string, train_key string, distance double, train_label int"
 
 
 def _nearest_in_block(k: int, chunk: int):
-    def run(_, train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
+    def run(train: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
         if train.empty or test.empty:
             return pd.DataFrame({"test_key": [], "train_key": [], "distance": [], "train_label": []})
         train = train.sort_values("key", kind="stable").reset_index(drop=True)
@@ -39,7 +41,7 @@ def _nearest_in_block(k: int, chunk: int):
         take = min(k, len(train))
         out = []
         for start in range(0, len(test), chunk):
-            d2 = _squared_distances(x_all[start:start + chunk], y, y)
+            d2 = _squared_distances(x_all[start:start + chunk], y)
             kth = np.partition(d2, take - 1, axis=1)[:, take - 1:take]
             below = d2 < kth
             need = take - below.sum(axis=1, keepdims=True)
@@ -56,36 +58,33 @@ def _nearest_in_block(k: int, chunk: int):
     return run
 
 
-def _squared_distances(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """From each row of ``x`` to each box between ``low`` and ``high``; a box may be a point."""
-    d2 = np.zeros((len(x), len(low)))
-    for j in range(low.shape[1]):  # summed feature by feature, in order
-        gap = x[:, j:j + 1] - np.clip(x[:, j:j + 1], low[None, :, j], high[None, :, j])
+def _squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    d2 = np.zeros((len(x), len(y)))
+    for j in range(y.shape[1]):  # summed feature by feature, in order
+        gap = x[:, j:j + 1] - y[None, :, j]
         d2 += gap * gap
     return d2
 
 
-def _assign_cells(pivots: np.ndarray):
+def _in_cells(cells: Cells):
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                d2 = _squared_distances(np.vstack(pdf["features"].to_numpy()), pivots, pivots)
-                yield pdf.assign(cell=d2.argmin(axis=1).astype(np.int32))
+                yield pdf.assign(cell=cells.of(np.vstack(pdf["features"].to_numpy())))
     return run
 
 
-def _other_cells(cells: np.ndarray, low: np.ndarray, high: np.ndarray):
-    """Copies each test row to the cells, besides its own, whose boxes its reach touches."""
+def _in_other_cells(cells: Cells):
+    """Copies each test row to the cells within its reach, besides its own."""
     slack = 1e-9
 
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                reach = pdf["reach"].fillna(np.inf).to_numpy()[:, None]
-                near = np.sqrt(_squared_distances(np.vstack(pdf["features"].to_numpy()), low, high)) <= reach * (1 + slack) + slack
-                rows, columns = np.nonzero(near & (cells[None, :] != pdf["cell"].to_numpy()[:, None]))
-                yield pd.DataFrame({"key": pdf["key"].to_numpy()[rows], "features": pdf["features"].to_numpy()[rows],
-                                    "cell": cells[columns]})
+                reach = pdf["reach"].fillna(np.inf).to_numpy() * (1 + slack) + slack
+                row, cell = cells.within(np.vstack(pdf["features"].to_numpy()), reach * reach)
+                other = cell != pdf["cell"].to_numpy()[row]
+                yield pdf.iloc[row[other]][["key", "features"]].assign(cell=cell[other])
     return run
 
 
@@ -109,23 +108,6 @@ def _vote(candidates: DataFrame, test: DataFrame, k: int, key: str) -> DataFrame
     return test.select(key, F.col("label").alias("actual")).join(predicted, key, "left")
 
 
-def _searched(train: DataFrame, test: DataFrame, k: int, block_rows: int, chunk: int) -> DataFrame:
-    """The candidates that test rows find in the cells they are placed in.
-
-    A crowded cell is dealt into parts on either side, and each pair of parts is a co-group.
-    """
-    parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
-    split = parts(train, "train_parts").join(parts(test, "test_parts"), "cell")
-    dealt = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
-    copied = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = ["cell", "train_part", "test_part"]
-    train = train.join(split, "cell").select("cell", "key", "features", "label", dealt("train_parts").alias("train_part"),
-                                             copied("test_parts").alias("test_part"))
-    test = test.join(split, "cell").select("cell", "key", "features", dealt("test_parts").alias("test_part"),
-                                           copied("train_parts").alias("train_part"))
-    return train.groupBy(*own).cogroup(test.groupBy(*own)).applyInPandas(_nearest_in_block(k, chunk), CANDIDATE_SCHEMA)
-
-
 def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 50_000,
                  chunk: int = 128, key: str = "ticket_number", cells: int | None = None) -> DataFrame:
     """Predict each test row from its k nearest training rows (Euclidean distance).
@@ -137,26 +119,23 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     whose distances are held at once (chunk x block_rows doubles, about 50 MB by default).
     There are ``cells`` cells, by default the cube root of the number of training rows: more
     of them skip more rows, but copy test rows that reach far more often. The driver reads
-    only the pivots and the cells' bounding boxes.
+    only the sample that the cells are cut by.
     """
     # Fresh aliases: both sides usually derive from one table and must not share attributes.
     tr = train.select(F.col(key).alias("key"), F.col("features").alias("features"), F.col("label").alias("label"))
     te = test.select(F.col(key).alias("key"), F.col("features").alias("features"))
     cells = cells or max(1, math.ceil(train.count() ** (1 / 3)))
-    pivots = np.array([r["features"] for r in tr.orderBy(F.xxhash64("key"), "key").limit(cells).select("features").collect()])
-    if not len(pivots):
+    sample = [r["features"] for r in tr.orderBy(F.xxhash64("key"), "key").limit(cells * SAMPLED).select("features").collect()]
+    if not sample:
         return _vote(train.sparkSession.createDataFrame([], CANDIDATE_SCHEMA), test, k, key)
 
-    placed = checkpointed(tr.mapInPandas(_assign_cells(pivots), "key string, features array<double>, label int, cell int"))
-    own = checkpointed(te.mapInPandas(_assign_cells(pivots), "key string, features array<double>, cell int"))
-    first = checkpointed(_searched(placed, own, k, block_rows, chunk))
+    tree, search = Cells(np.array(sample), cells), _nearest_in_block(k, chunk)
+    placed = checkpointed(tr.mapInPandas(_in_cells(tree), "key string, features array<double>, label int, cell int"))
+    own = checkpointed(te.mapInPandas(_in_cells(tree), "key string, features array<double>, cell int"))
+    first = checkpointed(search_cells(placed, own, search, CANDIDATE_SCHEMA, block_rows))
 
-    feature = [F.get("features", F.lit(j)) for j in range(pivots.shape[1])]
-    boxes = placed.groupBy("cell").agg(F.array(*map(F.min, feature)).alias("low"), F.array(*map(F.max, feature)).alias("high")).collect()
-    numbers, low, high = (np.array([b[c] for b in boxes]) for c in ("cell", "low", "high"))
     by_distance = Window.partitionBy("test_key").orderBy("distance")
     reach = (first.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") == k)
              .select(F.col("test_key").alias("key"), F.col("distance").alias("reach")))
-    others = checkpointed(own.join(reach, "key", "left").mapInPandas(
-        _other_cells(numbers.astype(np.int32), low, high), "key string, features array<double>, cell int"))
-    return _vote(first.union(_searched(placed, others, k, block_rows, chunk)), test, k, key)
+    others = checkpointed(own.join(reach, "key", "left").mapInPandas(_in_other_cells(tree), "key string, features array<double>, cell int"))
+    return _vote(first.union(search_cells(placed, others, search, CANDIDATE_SCHEMA, block_rows)), test, k, key)

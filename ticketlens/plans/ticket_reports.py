@@ -112,26 +112,6 @@ def repeat_offenders(spark: SparkSession, base_dir: str, k: int = 20) -> DataFra
     return top_k(counts, order, k).select("rank", "license_plate_number", F.col("count").alias("ticket_count"))
 
 
-def repeat_offenders_with_real_plates(spark: SparkSession, base_dir: str, k: int = 20,
-                                      most_share: float = 0.05) -> DataFrame:
-    """The k plates with the most tickets, without missing plates and placeholders.
-
-    A plate on more than ``most_share`` of all tickets is a placeholder: no vehicle gets so many.
-    """
-    counts = group_counts(_distinct(spark, base_dir, "license_plate_number"), "license_plate_number")
-    total = counts.agg(F.sum("count")).scalar()
-    real = counts.where(F.col("license_plate_number").isNotNull() & (F.col("count") <= total * most_share))
-    order = [F.col("count").desc(), F.col("license_plate_number")]
-    return top_k(real, order, k).select("rank", "license_plate_number", F.col("count").alias("ticket_count"))
-
-
-REPEAT_OFFENDERS_WITH_REAL_PLATES_SQL = f"""
-WITH c AS (SELECT license_plate_number, count(*) AS n, sum(count(*)) OVER () AS total
-           FROM ({DISTINCT_TICKETS_SQL}) GROUP BY license_plate_number)
-SELECT row_number() OVER (ORDER BY n DESC, license_plate_number)::INTEGER AS rank, license_plate_number, n::BIGINT AS ticket_count
-FROM c WHERE license_plate_number IS NOT NULL AND n <= 0.05 * total ORDER BY rank LIMIT 20"""
-
-
 REPEAT_OFFENDERS_SQL = f"""
 SELECT row_number() OVER (ORDER BY ticket_count DESC, license_plate_number ASC NULLS LAST)::INTEGER AS rank,
        license_plate_number, ticket_count
@@ -466,20 +446,19 @@ SELECT make, count(*)::BIGINT AS tickets,
 FROM m GROUP BY make"""
 
 
-def payment_rate_by_zip(spark: SparkSession, base_dir: str, min_count: int = 50) -> DataFrame:
-    """Study tickets and Payment Rate per usable zip code with at least ``min_count`` of them.
+def payment_rate_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Study tickets and their Payment, Unpaid and Dismissed Rate per usable zip code.
 
-    Zip codes that name no place form one group with missing ones, NULL, whatever its size.
+    Zip codes that name no place form one group with missing ones, NULL.
     """
-    study = _study(spark, base_dir, "zipcode").withColumn("zipcode", cleaned_zip())
-    rates = _rates_by(study, ["zipcode"]).where((F.col("tickets") >= min_count) | F.col("zipcode").isNull())
-    return rates.select("zipcode", "tickets", "payment_rate")
+    return _rates_by(_study(spark, base_dir, "zipcode").withColumn("zipcode", cleaned_zip()), ["zipcode"])
 
 
 PAYMENT_RATE_BY_ZIP_SQL = f"""
 SELECT CASE WHEN zipcode = '000000000' OR NOT regexp_matches(zipcode, '[0-9]') THEN NULL ELSE zipcode END AS zipcode,
-       count(*)::BIGINT AS tickets, sum(CASE WHEN target = 'Paid' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS payment_rate
-FROM ({STUDY_SQL}) GROUP BY 1 HAVING count(*) >= 50 OR CASE WHEN zipcode = '000000000' OR NOT regexp_matches(zipcode, '[0-9]') THEN NULL ELSE zipcode END IS NULL"""
+       count(*)::BIGINT AS tickets, count(*) FILTER (target = 'Paid') / count(*) AS payment_rate,
+       count(*) FILTER (target = 'Unpaid') / count(*) AS unpaid_rate, count(*) FILTER (target = 'Dismissed') / count(*) AS dismissed_rate
+FROM ({STUDY_SQL}) GROUP BY 1"""
 
 
 def _unpaid_columns():
