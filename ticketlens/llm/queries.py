@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.llm.alignment import align_tokens
 from ticketlens.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from ticketlens.llm.jaccard_join import jaccard_classes
 from ticketlens.llm.packing import pack
+from ticketlens.llm.pair_index import decode_documents, encode_documents
 from ticketlens.llm.quality import quality_scores
 from ticketlens.llm.repeated_spans import remove_repeated_spans
 from ticketlens.llm.secrets import KINDS, find_secrets
@@ -96,3 +98,17 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"] != "random")
     return found.select("doc_id", *map(number, KINDS[:3]), F.sha2(joined(known), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer go together in each document."""
+    return align_tokens(_read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def merged_pairs_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's ids by a tokenizer file, and the digest of the text they decode to."""
+    path = _tokenizer("byte_bpe_50k.json")
+    both = decode_documents(encode_documents(_read(spark, folder, "documents"), path), path)
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
