@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, n int, ids string"
 def rows(seed=1):
     """Texts made up for the test, with odd ones among them."""
     rng = random.Random(seed)
-    words = ["".join(rng.choices("aeinrst", k=rng.randrange(1, 9))) for _ in range(300)] + ["École,", "<|endoftext|>", "ΑΣ", "don't", "é", "12,5"]
+    words = ["".join(rng.choices("aeinrst", k=rng.randrange(1, 9))) for _ in range(300)] + ["École,", "<|endoftext|>", "ΑΣ", "don't", "é", "12,5", "İ.", "İ", "ǰ,"]
     texts = [" ".join(rng.choices(words, k=rng.choice([1, 20, 300]))) for _ in range(120)]
     texts += [None, "", " \n\t ", "long " * 20000, "x" * 5000, texts[0], texts[0]]
     return [(3 * i - 7, t, 1, "x") for i, t in enumerate(texts)]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ticketlens.llm.pair_index import ByteVocabulary, PairIndexEncoder, small_batches
+from ticketlens.llm.pair_index import pair_index_encoder, small_batches
 from ticketlens.sources.storage import stored
 
 #: First-side ids are split into so many ranges, and a merge takes up to so many runs at once.
@@ -180,12 +180,9 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
     ``a1,a2|b1;a3|b2,b3``. Texts that are null or empty, or that the pieces of side b do not give back, have
     no tokens: zeros and an empty groups_sha256. Each row is a document, also if rows repeat or lack a doc_id.
     """
-    spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(ByteVocabulary(byte_tokenizer))  # as large as the vocabulary, whatever the rows
-
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_side, b_side = PairIndexEncoder(vocabulary.value, added=False), PieceTokens(piece_model)
-        lengths = np.array(list(map(len, vocabulary.value.tokens))), b_side.lengths
+        a_side, b_side = pair_index_encoder(byte_tokenizer, added=False), PieceTokens(piece_model)
+        lengths = np.array(list(map(len, a_side.vocabulary.tokens))), b_side.lengths
         span = -(-len(lengths[0]) // SPLITS)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:

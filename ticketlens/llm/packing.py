@@ -10,6 +10,7 @@ only the last sequence of a shard has room left.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.text_hashing import mixed
-from ticketlens.llm.tokens import WordTokenizer
+from ticketlens.llm.tokens import word_tokenizer
 from ticketlens.sources.storage import stored
 
 #: Ids that a shard holds on average; it is cut in two when it has twice as many.
 SHARD_TOKENS = 1 << 20
 #: Tasks that pack shards, at most.
 MOST_TASKS = 1 << 14
+#: Documents whose places say where a task's range ends, per task.
+SAMPLED = 100
 #: Documents that others are compared with to find their place, and how many of the most similar ones count.
 GUIDES, NEAREST_GUIDES = 64, 3
 #: Terms of least hash that order the documents with the same guides.
@@ -126,7 +129,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     own, also if rows repeat or lack a doc_id. An empty table gives no pieces.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordTokenizer(tokenizer).ids, np.array([end_id], dtype=np.uint32)
+        encode, end = word_tokenizer(tokenizer).ids, np.array([end_id], dtype=np.uint32)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -136,7 +139,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
                     "ids": pa.array([i.astype(kind).tobytes() for i in ids], pa.binary())})
 
     spark = docs.sparkSession
-    vocabulary = WordTokenizer(tokenizer).tokenizer.get_vocab_size()
+    vocabulary = word_tokenizer(tokenizer).tokenizer.get_vocab_size()
     terms = max(vocabulary, end_id + 1)
     kind = np.uint16 if terms <= 1 << 16 else np.uint32
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -164,8 +167,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [places.value.of(np.frombuffer(i.as_buffer(), dtype=kind)[:-1]) for i in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *batch.columns], names=["place", *batch.schema.names])
+            keys = [places.value.of(np.frombuffer(i.as_buffer(), dtype=kind)[:-1]) + ((d or 0) + (1 << 63)).to_bytes(8)
+                    for i, d in zip(batch["ids"], batch["doc_id"].to_pylist(), strict=True)]
+            task = pa.array([bisect(ends, key) for key in keys], pa.int32())
+            yield pa.RecordBatch.from_arrays([task, pa.array(keys, pa.binary()), *batch.columns], names=["task", "place", *batch.schema.names])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((doc_id, np.frombuffer(ids, dtype=kind)) for batch in batches
@@ -179,9 +184,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 6 + [pa.binary()], strict=True)],
                                              names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    size = SHARD_TOKENS
+    size, ends = SHARD_TOKENS, []
     tasks = min(MOST_TASKS, max(1, -(-n_ids // size)))
-    order = ["place", "doc_id", "n"]
-    return (texts.mapInArrow(placed, "place binary, doc_id long, n long, ids binary")
-            .repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    schema = "task int, place binary, doc_id long, n long, ids binary"
+    if tasks > 1:  # places take time to find, so the ends of each task's range come from a sample of the documents
+        drawn = texts.sample(min(1.0, SAMPLED * tasks / n_docs), seed=0).mapInArrow(placed, schema).select("place", "n").toPandas().sort_values("place")
+        until = np.searchsorted(drawn["n"].cumsum(), np.arange(1, tasks) * (drawn["n"].sum() / tasks))
+        ends = [drawn["place"].iloc[i] for i in until if i < len(drawn)]
+    return (texts.mapInArrow(placed, schema).repartitionById(tasks, "task").sortWithinPartitions("place", "n")
             .select("doc_id", "ids").mapInArrow(packed, PIECES))

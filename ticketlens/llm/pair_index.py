@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,12 @@ class PairIndexEncoder:
         return found
 
 
+@cache
+def pair_index_encoder(path: str, added: bool = True) -> PairIndexEncoder:
+    """The encoder of a tokenizer file, kept by a worker process with the words it knows from one task to the next."""
+    return PairIndexEncoder(ByteVocabulary(path), added)
+
+
 def small_batches(batch: pa.RecordBatch, chars: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
     """``batch``, which has a column text, in parts of about ``chars`` characters or a single longer text."""
     ends = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]])
@@ -157,10 +164,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     without special tokens around the text. Its added tokens are found where a text has them.
     Null and empty texts have no ids; repeated rows are repeated; an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ByteVocabulary(tokenizer))  # as large as the vocabulary, whatever the rows
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairIndexEncoder(shared.value)
+        encoder = pair_index_encoder(tokenizer)
         for batch in batches:
             for part in small_batches(batch):
                 ids = encoder.ids([t or "" for t in part["text"].to_pylist()])

@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tokens import WordTokenizer
+from ticketlens.llm.tokens import word_tokenizer
+from ticketlens.sources.storage import stored
 
 #: A shard is closed as soon as it holds this many ids.
 SHARD_TOKENS = 1 << 22
@@ -116,7 +117,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     their own. ``end_id`` is put behind each document. An empty table gives no shard.
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordTokenizer(tokenizer).ids, np.array([] if end_id is None else [end_id], dtype=np.uint32)
+        encode, end = word_tokenizer(tokenizer).ids, np.array([] if end_id is None else [end_id], dtype=np.uint32)
         shard, doc_ids, texts, n = TaskContext.get().partitionId() << 32, [], [], 0
 
         def closed() -> pa.RecordBatch:
@@ -160,12 +161,11 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 for at in range(0, len(ends), 1000):
                     own = slice(at, at + 1000)
                     yield pa.RecordBatch.from_pydict({
-                        "shard": np.full(len(ends[own]), row["shard"]), "doc_id": pa.array(row["doc_ids"][own], pa.int64()),
-                        "place": starts[own], "n_tokens": ends[own] - starts[own],
+                        "doc_id": pa.array(row["doc_ids"][own], pa.int64()), "start": starts[own] + row["shard_start"], "n_tokens": ends[own] - starts[own],
                         "ids": pa.array([ids[4 * a:4 * b] for a, b in zip(starts[own], ends[own], strict=True)], pa.binary())})
 
     table = spark.read.schema(SCHEMA).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard file
-    starts = table.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
-    return (table.mapInArrow(documents, "shard long, doc_id long, place long, n_tokens long, ids binary")
-            .join(starts, "shard").select("doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids"))
+    # Stored, so that its size is known: while it is small, it goes to the shards, and they stay where they are.
+    starts = stored(table.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start")), "shard_starts")
+    return table.join(starts, "shard").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

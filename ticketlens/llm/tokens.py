@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from array import array
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -31,8 +32,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(ENDS)
-        if core.isalpha() and (core.isascii() or "Σ" not in core and unicodedata.is_normalized("NFC", core)):
-            lower = core.lower()
+        lower = core.lower()  # İ gains a mark there, which would join what stands behind it
+        if core.isalpha() and (core.isascii() or lower.isalpha() and "Σ" not in core and unicodedata.is_normalized("NFC", core)):
             if lower != word:
                 ids = self[lower] if core == word else self[lower] + self[word[len(core):]]
             else:
@@ -67,3 +68,9 @@ class WordTokenizer:
             self.known.clear()
         words = (text or "").replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32)
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept by a worker process with the words it knows from one task to the next."""
+    return WordTokenizer(path)
