@@ -107,7 +107,7 @@ class Aligned:
         right = np.arange(len(left)) - np.repeat(np.cumsum(of_a) - of_a, of_a) + (np.cumsum(partners) - partners)[group_a][left]
         text = np.searchsorted(self.groups_before, group_a[left], side="right") - 1
         pair, n = a[left] << 32 | b[right], n_a[left] * n_b[right]
-        order = np.lexsort((text, pair))
+        order = np.argsort(pair, kind="stable")  # texts are in order already
         text, pair, n = text[order], pair[order], n[order]
         first = np.flatnonzero(np.concatenate([[True], (np.diff(pair) != 0) | (np.diff(text) != 0)])[:len(pair)])
         return text[first], pair[first], np.add.reduceat(n, first) if len(first) else n
@@ -222,7 +222,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
         merged = stored(some.groupBy("split", "chunk").applyInPandas(_merge, MERGED), "alignment_merged")
     merged = merged.groupBy("split").applyInPandas(_merge, MERGED)
     parts = math.ceil(runs.count() / SPLITS / FAN_IN)
-    runs = runs.withColumn("part", F.pmod(F.xxhash64("chunk"), F.lit(parts)))
+    runs = runs.withColumn("part", F.pmod(F.xxhash64("chunk"), F.lit(parts)).cast("int"))
     merged = merged.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     sums = (merged.groupBy("split", "part").cogroup(runs.groupBy("split", "part")).applyInPandas(_counted, "chunk long, texts binary, sums binary")
             .groupBy("chunk").applyInPandas(_by_document, "chunk long, place int, n_best long, count_sum long"))

@@ -91,11 +91,18 @@ class Bm25Index:
         self.doc, self.weight = np.repeat(np.arange(len(docs)), sizes)[order], weight[order]
         self.begin = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(idf)))])
 
+    def forget(self, used: np.ndarray) -> None:
+        """Take the documents that ``used`` marks out of the lists; they score 0 from then on."""
+        kept = ~used[self.doc]
+        self.begin = np.concatenate([[0], np.cumsum(kept)])[self.begin]
+        self.doc, self.weight = self.doc[kept], self.weight[kept]
+
     def scores(self, doc: int) -> np.ndarray:
         """The BM25 score of every document for the terms of one."""
-        lists = [slice(self.begin[t], self.begin[t + 1]) for t in self.terms[doc]]
-        return np.bincount(np.concatenate([self.doc[s] for s in lists]),
-                           np.concatenate([self.weight[s] for s in lists]), minlength=len(self.terms))
+        begin, end = self.begin[self.terms[doc]], self.begin[self.terms[doc] + 1]
+        skipped = begin - np.concatenate([[0], np.cumsum(end - begin)[:-1]])
+        listed = np.arange((end - begin).sum()) + np.repeat(skipped, end - begin)
+        return np.bincount(self.doc[listed], self.weight[listed], minlength=len(self.terms))
 
 
 def filled(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -103,6 +110,7 @@ def filled(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[
     used = np.zeros(len(lengths), dtype=bool)
     seed, start, sequence, offset, following = 0, 0, 0, 0, iter(())
     used[0] = True
+    left = listed = len(lengths)
     while True:
         length = min(lengths[seed] - start, window - offset)
         yield seed, start, length, sequence, offset
@@ -114,9 +122,12 @@ def filled(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[
         if used.all():
             return
         if following is None or offset == length:  # the sequence starts with this document, so its neighbours follow
+            if left < 0.8 * listed:
+                index.forget(used)
+                listed = left
             following = iter(np.argsort(np.where(used, np.inf, -index.scores(seed)), kind="stable").tolist())
         seed, start = next(following), 0
-        used[seed] = True
+        used[seed], left = True, left - 1
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
