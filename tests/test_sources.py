@@ -12,7 +12,7 @@ from ticketlens.plans import export_loading as el
 from ticketlens.plans import table_builds as tb
 from ticketlens.plans import ticket_reports as tr
 from ticketlens.schema import EXTRACT_SCHEMA, TICKET_COLUMNS
-from ticketlens.sources.storage import cache_path, fresh_path
+from ticketlens.sources.storage import find_kept, fresh_path
 from ticketlens.sources.tables import (
     load_or_compute,
     load_tickets,
@@ -64,18 +64,21 @@ def test_sample_csv_reads_declared_types(spark):
     assert _sorted(back, cols) == _sorted(extract, cols)
 
 
-def test_cached_result_is_reused(spark):
-    path = cache_path(spark, "test_cache", f"{BASE}/ticket_extract.parquet") + "-" + os.urandom(4).hex()
+def test_cached_result_is_reused(spark, tmp_path):
+    source, name = f"{tmp_path}/source", os.urandom(4).hex()
+    spark.range(3).write.parquet(source)
     calls = []
 
     def build():
         calls.append(1)
         return spark.createDataFrame([("Paid", len(calls))], "target string, count long")
 
-    first = _sorted(load_or_compute(spark, path, build), ["target", "count"])
-    second = _sorted(load_or_compute(spark, path, build), ["target", "count"])
-    assert first == second == [("Paid", 1)]  # a second computation would count 2
-    assert os.path.exists(path.replace("file:", "") + "/_SUCCESS")
+    load = lambda: _sorted(load_or_compute(spark, name, source, build), ["target", "count"])
+    assert load() == load() == [("Paid", 1)]  # each build counts one more, but only the first is written
+    done, new = find_kept(spark, name, source)
+    assert os.path.exists(done.removeprefix("file:") + "/_SUCCESS") and new != done
+    spark.range(4).write.mode("append").parquet(source)
+    assert load() == [("Paid", 3)]  # the source has changed
 
 
 def test_queue_distribution_second_run_reads_saved_csv(spark):

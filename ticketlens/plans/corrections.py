@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions import folded
-from ticketlens.operators.cleaning import distinct_tickets, study_tickets
 from ticketlens.operators.places import AREA, fill_areas
 from ticketlens.operators.spelling import correct_spelling
+from ticketlens.plans.shared_tickets import study_rows, ticket_rows
 from ticketlens.plans.ticket_reports import DISTINCT_TICKETS_SQL
-from ticketlens.sources.tables import read_table
 
 
 def fill_missing_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every ticket without a community area, the area of the nearest ticket that has one."""
     columns = ["ticket_number", *AREA, "geocoded_lat", "geocoded_lng"]
-    return fill_areas(distinct_tickets(read_table(spark, base_dir, "tickets").select(*columns)))
+    return fill_areas(ticket_rows(spark, base_dir).select(*columns))
 
 
 FILL_MISSING_AREAS_SQL = f"""
@@ -37,7 +36,7 @@ def correct_vehicle_makes(spark: SparkSession, base_dir: str, min_count: int = 5
     A make is well known if at least ``min_count`` study tickets carry it in any of its spellings,
     which differ only in outer spaces and the case of a-z.
     """
-    spellings = (study_tickets(read_table(spark, base_dir, "tickets"), ["vehicle_make"]).where("vehicle_make is not null")
+    spellings = (study_rows(spark, base_dir, "vehicle_make").where("vehicle_make is not null")
                  .groupBy("vehicle_make").agg(F.count("*").alias("tickets")).withColumn("make", folded("vehicle_make")))
     makes = spellings.groupBy("make").agg(F.sum("tickets").alias("tickets"))
     corrected = correct_spelling(makes, "make", "tickets", min_count)

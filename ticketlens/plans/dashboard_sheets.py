@@ -13,8 +13,8 @@ from ticketlens.operators.cleaning import alias_members
 from ticketlens.operators.filters import filter_member_table
 from ticketlens.operators.summaries import exact_profile
 from ticketlens.schema import EXTRACT_SCHEMA
-from ticketlens.sources.storage import cache_path, path_exists
-from ticketlens.sources.tables import read_table
+from ticketlens.sources.storage import find_kept, kept
+from ticketlens.sources.tables import read_table, write_extract
 
 AREA = "community_area_name"
 EXTRACT_COLUMNS = [f.name for f in EXTRACT_SCHEMA.fields]
@@ -28,17 +28,10 @@ def _typed(df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
 
 
-def snapshot_path(spark: SparkSession, base_dir: str) -> str:
-    """Where the columnar snapshot of this exact source (same files, sizes, times) lives."""
-    return cache_path(spark, "extract_snapshot", _source(base_dir))
-
-
 def _extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sample for the sheets: the snapshot when one is complete, else the source."""
-    snap = snapshot_path(spark, base_dir)
-    if path_exists(spark, f"{snap}/_SUCCESS"):
-        return _typed(spark.read.parquet(snap))
-    return read_table(spark, base_dir, "ticket_extract")
+    snapshot, _ = find_kept(spark, "extract_snapshot", _source(base_dir))
+    return _typed(spark.read.parquet(snapshot)) if snapshot else read_table(spark, base_dir, "ticket_extract")
 
 
 def _filters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,12 +58,11 @@ def load_dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     holding most rows is still split across tasks. The hash is deterministic, so a retried
     task receives the same rows.
     """
-    path = snapshot_path(spark, base_dir)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    def write(path: str) -> None:
         typed = _typed(read_table(spark, base_dir, "ticket_extract"))
-        clustered = typed.repartitionByRange("year", F.xxhash64(*typed.columns))
-        clustered.write.mode("overwrite").partitionBy("year").parquet(path)
-    return _typed(spark.read.parquet(path))
+        write_extract(typed.repartitionByRange("year", F.xxhash64(*typed.columns)), path)
+
+    return _typed(spark.read.parquet(kept(spark, "extract_snapshot", _source(base_dir), write)))
 
 
 LOAD_DASHBOARD_EXTRACT_SQL = "SELECT * FROM ticket_extract"

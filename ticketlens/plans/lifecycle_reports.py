@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import count_where, micros
-from ticketlens.operators.cleaning import distinct_tickets, study_tickets
 from ticketlens.operators.history import DAY
+from ticketlens.plans.shared_tickets import study_rows, ticket_rows
 from ticketlens.plans.ticket_reports import DISTINCT_TICKETS_SQL, STUDY_SQL
-from ticketlens.sources.tables import read_table
 
 
 def open_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,8 +18,7 @@ def open_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     the month of its issue and takes away from the month it closes in; a running total over the months,
     a few hundred rows, gives what is open.
     """
-    tickets = distinct_tickets(read_table(spark, base_dir, "tickets")
-                               .select("ticket_number", "issue_date", "ticket_queue", "ticket_queue_date", "fine_level2_amount"))
+    tickets = ticket_rows(spark, base_dir).select("issue_date", "ticket_queue", "ticket_queue_date", "fine_level2_amount")
     fine = F.coalesce("fine_level2_amount", F.lit(0)).cast("decimal(22,2)")
     change = lambda time, issued, closed, fines: F.struct(
         (F.year(time) * 12 + F.month(time) - 1).alias("month_number"), F.lit(issued).alias("issued"), F.lit(closed).alias("closed"), fines.alias("fines"))
@@ -57,7 +55,7 @@ def time_to_payment_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     competing ends), so recent tickets do not pull the shares down. Tickets are counted per number of
     days first; what follows runs over those counts, at most one row per day of the period.
     """
-    study = study_tickets(read_table(spark, base_dir, "tickets"), ["issue_date", "ticket_queue_date"])
+    study = study_rows(spark, base_dir, "issue_date", "ticket_queue_date")
     issued, moved, ended = micros("issue_date"), micros("ticket_queue_date"), F.col("target") != "Unpaid"
     last = study.agg(F.greatest(F.max(issued), F.max(moved))).scalar()
     until = F.when(ended, F.greatest(issued, moved)).otherwise(last)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.functions import folded
-from ticketlens.operators.cleaning import distinct_tickets
 from ticketlens.operators.history import plate_history
 from ticketlens.operators.ranking import top_k
+from ticketlens.plans.shared_tickets import ticket_rows
 from ticketlens.plans.ticket_reports import DISTINCT_TICKETS_SQL
 from ticketlens.sources.tables import read_table
 
@@ -18,7 +18,7 @@ PLATE = "license_plate_number"
 def plate_history_at_issue(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every ticket with a plate: the plate's earlier tickets, how they had ended by then, and days since the last."""
     columns = ["ticket_number", PLATE, "issue_date", "ticket_queue", "ticket_queue_date"]
-    return plate_history(distinct_tickets(read_table(spark, base_dir, "tickets").select(*columns)))
+    return plate_history(ticket_rows(spark, base_dir).select(*columns))
 
 
 PLATE_HISTORY_AT_ISSUE_SQL = f"""
@@ -42,8 +42,7 @@ def repeat_offenders_cleaned(spark: SparkSession, base_dir: str, k: int = 20, le
     frequent make is on less than ``least_share`` of its tickets with a make is a placeholder.
     Tickets are counted per plate and make first, so a plate on many tickets is spread over all tasks.
     """
-    tickets = distinct_tickets(read_table(spark, base_dir, "tickets").where(F.col(PLATE).isNotNull())
-                               .select("ticket_number", PLATE, folded("vehicle_make").alias("make")))
+    tickets = ticket_rows(spark, base_dir).where(F.col(PLATE).isNotNull()).select(PLATE, folded("vehicle_make").alias("make"))
     named = F.when(F.nullif("make", F.lit("")).isNotNull(), F.col("n"))
     plates = (tickets.groupBy(PLATE, "make").agg(F.count("*").alias("n")).groupBy(PLATE)
               .agg(F.sum("n").alias("ticket_count"), F.try_divide(F.max(named), F.sum(named)).alias("make_share")))

@@ -1,8 +1,8 @@
 """Reports over the whole fine table and over the study tickets.
 
 Study tickets are the distinct tickets of 2000-2018 with a queue other than a hearing
-request. Each job filters at the scan, keeps only the columns it needs, de-duplicates on
-the ticket number (one shuffle of narrow rows) and aggregates with map-side combine.
+request. Each job reads the shared table, which has no copies, filters at the scan, keeps only
+the columns it needs and aggregates with map-side combine.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions import cleaned_zip, count_where, is_bad_zip, rate, share_or_null
-from ticketlens.operators.cleaning import collapse_rare, distinct_tickets, fill_unknown, study_tickets
+from ticketlens.operators.cleaning import collapse_rare, fill_unknown
 from ticketlens.operators.ordering import flag_out_of_order
 from ticketlens.operators.ranking import top_k, with_rank
 from ticketlens.operators.summaries import (
@@ -27,8 +27,9 @@ from ticketlens.operators.summaries import (
     sketch_distinct,
     value_counts,
 )
+from ticketlens.plans.shared_tickets import study_rows, ticket_rows
 from ticketlens.schema import CATEGORICAL_FEATURES, TICKET_COLUMNS
-from ticketlens.sources.storage import cache_path, checkpointed
+from ticketlens.sources.storage import checkpointed
 from ticketlens.sources.tables import load_or_compute, read_table
 
 AREA = "community_area_name"
@@ -42,15 +43,15 @@ STUDY_SQL = f"""SELECT *, CASE WHEN ticket_queue = 'Paid' THEN 'Paid'
 
 
 def _tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "tickets")
+    return ticket_rows(spark, base_dir)
 
 
 def _distinct(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return distinct_tickets(_tickets(spark, base_dir).select("ticket_number", *cols))
+    return _tickets(spark, base_dir).select("ticket_number", *cols)
 
 
 def _study(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return study_tickets(_tickets(spark, base_dir), list(cols))
+    return study_rows(spark, base_dir, *cols)
 
 
 def queue_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def queue_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
         return percent_of_total(counts).select("ticket_queue", F.col("count").cast("bigint"), "percentage")
 
     source = f"{base_dir.rstrip('/')}/tickets.parquet"
-    return load_or_compute(spark, cache_path(spark, "queue_distribution", source), build)
+    return load_or_compute(spark, "queue_distribution", source, build)
 
 
 QUEUE_DISTRIBUTION_SQL = f"""
@@ -77,10 +78,10 @@ def paid_by_notice_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid tickets per notice level; blank and NULL levels are separate groups. Cached as CSV."""
     def build() -> DataFrame:
         paid = _tickets(spark, base_dir).where(F.col("ticket_queue") == "Paid").select("ticket_number", "notice_level")
-        return group_counts(distinct_tickets(paid), "notice_level").select("notice_level", F.col("count").cast("bigint"))
+        return group_counts(paid, "notice_level").select("notice_level", F.col("count").cast("bigint"))
 
     source = f"{base_dir.rstrip('/')}/tickets.parquet"
-    return load_or_compute(spark, cache_path(spark, "paid_by_notice_level", source), build)
+    return load_or_compute(spark, "paid_by_notice_level", source, build)
 
 
 PAID_BY_NOTICE_LEVEL_SQL = f"""
@@ -91,7 +92,7 @@ FROM ({DISTINCT_TICKETS_SQL}) WHERE ticket_queue = 'Paid' GROUP BY notice_level"
 def paid_share_by_notice_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid tickets per notice level with each level's percentage of all Paid tickets."""
     paid = _tickets(spark, base_dir).where(F.col("ticket_queue") == "Paid").select("ticket_number", "notice_level")
-    counts = group_counts(distinct_tickets(paid), "notice_level")
+    counts = group_counts(paid, "notice_level")
     return percent_of_total(counts).select("notice_level", "count", "percentage")
 
 
@@ -173,7 +174,7 @@ FROM ({DISTINCT_TICKETS_SQL})"""
 def bad_zip_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct zip value that cleaning blanks out, with its number of tickets."""
     bad = _tickets(spark, base_dir).where(is_bad_zip("zipcode")).select("ticket_number", "zipcode")
-    return group_counts(distinct_tickets(bad), "zipcode").select("zipcode", "count")
+    return group_counts(bad, "zipcode").select("zipcode", "count")
 
 
 BAD_ZIP_VALUES_SQL = f"""
@@ -202,7 +203,7 @@ FROM ({DISTINCT_TICKETS_SQL}) GROUP BY year, month"""
 
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct count and exact NULL count of all 36 columns in a single scan."""
-    return approx_profile(_tickets(spark, base_dir), TICKET_COLUMNS)
+    return approx_profile(read_table(spark, base_dir, "tickets"), TICKET_COLUMNS)
 
 
 def approx_distinct_plates_by_area(spark: SparkSession, base_dir: str) -> DataFrame:

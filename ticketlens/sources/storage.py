@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,25 +61,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_signature(spark: SparkSession, path: str) -> str:
-    """A digest of the files under ``path`` (names, sizes, modification times).
+    """A digest of the files under ``path`` (names, sizes, modification times), taken by Spark without reading them.
 
-    Cached results are keyed by it, so a changed input is never answered from a stale cache.
+    Kept results are keyed by it, so a changed input is never answered from a stale one.
     """
-    p, fs = _hadoop_path(spark, path)
-    files = fs.listFiles(p, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    of_file = [F.xxhash64(F.lit(seed), "path", "length", "modificationTime") for seed in (1, 2)]
+    n, first, second = files.select(*[h.alias(f"h{i}") for i, h in enumerate(of_file)]).agg(F.count("*"), F.bit_xor("h0"), F.bit_xor("h1")).first()
+    return f"{n:x}-{(first or 0) % (1 << 64):016x}{(second or 0) % (1 << 64):016x}"
 
 
 # Bumped whenever the layout of saved results changes, so older saved results are not reused.
-RESULT_FORMAT = "2"
+RESULT_FORMAT = "3"
+
 
+def find_kept(spark: SparkSession, name: str, source: str) -> tuple[str | None, str]:
+    """The folder of a complete result ``name`` of the files under ``source``, if any, and a new one for another.
 
-def cache_path(spark: SparkSession, name: str, *inputs: str) -> str:
-    """Stable location of a cached result of ``name`` computed from ``inputs``."""
-    parts = [RESULT_FORMAT, *(input_signature(spark, i) for i in inputs)]
-    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
-    return "/".join([shared_dir(spark), "ticketlens", "results", name, key])
+    A result is complete once it has its ``_SUCCESS`` marker, so what a run leaves when it dies half way is not read.
+    """
+    home = "/".join([shared_dir(spark), "ticketlens", "results", name, f"{RESULT_FORMAT}-{input_signature(spark, source)}"])
+    pattern, fs = _hadoop_path(spark, f"{home}/*/_SUCCESS")
+    done = fs.globStatus(pattern)  # one for each run that began before another had ended
+    return done[0].getPath().getParent().toString() if done else None, f"{home}/{uuid.uuid4().hex}"
+
+
+def kept(spark: SparkSession, name: str, source: str, write: Callable[[str], None]) -> str:
+    """The folder of result ``name`` of the files under ``source``, which ``write`` fills if no earlier run has."""
+    done, new = find_kept(spark, name, source)
+    if done:
+        return done
+    write(new)
+    return new

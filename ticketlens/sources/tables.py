@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ticketlens.schema import EXTRACT_SCHEMA, TICKETS_SCHEMA
-from ticketlens.sources.storage import path_exists
+from ticketlens.sources.storage import kept
 
 # Text that stands for NULL in CSV files we write, so that an empty string survives a round trip.
 CSV_NULL = "\\N"
@@ -62,19 +62,13 @@ def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def load_or_compute(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Reuse the result saved at ``path`` if it is complete, else compute, save and read it back.
+def load_or_compute(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result ``name`` of the files under ``source``: as an earlier run saved it, else computed, saved and read back.
 
-    The saved result is a headed CSV. Completeness is the ``_SUCCESS`` marker, so a run that
-    died half way is recomputed rather than read.
+    The saved result is a headed CSV.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        result = build()
-        write_csv(result, path, mode="overwrite")
-        schema = result.schema
-    else:
-        schema = build().schema  # plan only: no job runs to learn the schema
-    return read_written_csv(spark, path, schema)
+    result = build()  # plan only, unless it has to be written
+    return read_written_csv(spark, kept(spark, name, source, lambda path: write_csv(result, path)), result.schema)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
