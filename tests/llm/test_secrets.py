@@ -1,3 +1,4 @@
+import string
 import random
 import re
 
@@ -52,3 +53,20 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
 
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id int, text string")).collect() == []
+
+
+def test_keys_of_letters_alone_are_found_among_words(spark):
+    """The keys are drawn for this test."""
+    rnd = random.Random(3)
+    keys = ["".join(rnd.choices(string.ascii_letters, k=30)) for _ in range(20)]
+    texts = [f"a {key} z" for key in keys] + ["Donaudampfschifffahrtsgesellschaft " * 3, "z" * 40, "=" * 40]
+    found = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[(s["start"], s["end"]) for s in r["secrets"]] for r in found] == [[(2, 32)]] * 20 + [[]] * 3
+
+
+def test_a_text_with_thousands_of_keys(spark):
+    """The keys are drawn for this test."""
+    rnd = random.Random(4)
+    text = " ".join("".join(rnd.choices(string.ascii_letters + string.digits, k=24)) for _ in range(1000))
+    spans = find_secrets(spark.createDataFrame([(text,)], "text string")).first()["secrets"]
+    assert [(s["start"], s["end"]) for s in spans] == [(25 * i, 25 * i + 24) for i in range(1000)]

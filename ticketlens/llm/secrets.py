@@ -28,6 +28,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 #: Alphabets by the strings that they fit, narrowest first.
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = {
+    "^[0-9]+$": DIGITS, "^[A-Za-z]+$": LOWER.upper() + LOWER,
     "^[0-9a-f]+$": DIGITS + "abcdef", "^[0-9A-F]+$": DIGITS + "ABCDEF", "^[A-Z2-7]+$": LOWER.upper() + "234567",
     "^[0-9a-z]+$": DIGITS + LOWER, "^[0-9A-Z]+$": DIGITS + LOWER.upper(), "": LOWER.upper() + LOWER + DIGITS + "+/",
 }
@@ -36,6 +37,8 @@ FALSE_SHARE = 0.01
 #: Evidence against randomness, -log10 of a p-value, is counted in steps up to a highest one.
 STEP, HIGHEST = 0.05, 20
 NO_SPANS = "array<struct<kind:string,start:int,end:int>>"
+#: Spans of a text that are gathered in one array before they join the rest.
+BLOCK_SPANS = 256
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -46,10 +49,15 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         step = lambda at, i: let(at["next"] + F.length(F.get(between, i)), lambda start: let(
             start + F.length(F.get(matches, i)), lambda end: F.struct(
                 end.alias("next"), F.concat(at["spans"], F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end")))).alias("spans"))))
-        none = F.struct(F.lit(0).alias("next"), F.array().cast(NO_SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), none, step, lambda at: at["spans"])
-
-    spans = let(found(0), lambda m: placed(m, F.split(text, pattern, -1)))
+        # Spans are gathered in blocks, since each one that joins an array copies it.
+        block = lambda at, i: let(F.aggregate(
+            F.sequence(i * BLOCK_SPANS, F.least((i + 1) * BLOCK_SPANS, F.size(matches)) - 1),
+            F.struct(at["next"].alias("next"), F.array().cast(NO_SPANS).alias("spans")), step),
+            lambda own: F.struct(own["next"].alias("next"), F.concat(at["blocks"], F.array(own["spans"])).alias("blocks")))
+        none = F.struct(F.lit(0).alias("next"), F.array().cast(f"array<{NO_SPANS}>").alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK_SPANS).cast("int")), none, block, lambda at: F.flatten(at["blocks"]))
+
+    spans = let(found(0), lambda m: let(F.split(text, pattern, -1), lambda between: placed(m, between)))
     if group:
         spans = let(found(group), lambda m: F.filter(spans, lambda s, i: F.length(F.get(m, i)) >= least))
     else:
@@ -89,17 +97,20 @@ def evidence(string: Column, alphabet: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """(start, end, class, evidence) of strings that may be random: those with both letters and digits."""
-    def judged(span: Column) -> Column:
+    """(start, end, class, evidence) of strings that may be random.
+
+    Letters in one case with no digit are left out: keys hardly ever look like that, and long words do.
+    """
+    def judged(span: Column, match: Column) -> Column:
         def told(string: Column) -> Column:
             fits = F.coalesce(*(F.when(string.rlike(p), F.lit(a)) for p, a in ALPHABETS.items()))
-            return F.when(string.rlike("[0-9]") & string.rlike("[A-Za-z]"), let(fits, lambda a: F.struct(
+            return F.when(string.rlike("[0-9]") & string.rlike("[A-Za-z]") | string.rlike("^([0-9]+|[A-Za-z]*([a-z][A-Z]|[A-Z][a-z])[A-Za-z]*)$"), let(fits, lambda a: F.struct(
                 span["start"].alias("start"), span["end"].alias("end"),
                 (F.length(a) * 100 + F.floor(F.log2(F.length(string)))).cast("int").alias("class"),
                 F.least(evidence(string, a), F.lit(float(HIGHEST))).alias("evidence"))))
-        plain = F.translate(F.substring(text, span["start"] + 1, span["end"] - span["start"]), "-_", "+/")
-        return let(plain, told)
-    return F.filter(F.transform(_spans(text, "random", CANDIDATE, 0, 20), judged), lambda c: c.isNotNull())
+        return let(F.translate(match, "-_", "+/"), told)
+    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)  # cutting them out of the text would read it from its start each time
+    return F.filter(F.zip_with(_spans(text, "random", CANDIDATE, 0, 20), matches, judged), lambda c: c.isNotNull())
 
 
 def least_evidence(docs: DataFrame) -> dict[int, float]:
