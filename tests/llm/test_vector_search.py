@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.llm import vector_search
-from ticketlens.llm.vector_search import cells_to_visit, nearest_vectors
+from ticketlens.llm.vector_search import Shard, cells_to_visit, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -31,7 +31,9 @@ def test_finds_nearly_all_true_neighbours(spark, monkeypatch):
     assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.9
 
 
-def test_visiting_every_cell_is_exact_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("size", [7, 16_384])
+def test_visiting_every_cell_is_exact_with_ties_and_odd_rows(spark, monkeypatch, size):
+    monkeypatch.setattr(vector_search, "VECTORS", size)  # the few cells hold 20 equal vectors each
     rows = [(i, [1.0, 0.0, 0.5, float(i % 3)], "x") for i in range(60)]
     points = {i: v for i, v, _ in rows}
     odd = [(None, [1.0] * 4), (100, None), (101, []), (102, [0.0] * 4), (103, [1.0, None, 0.0, 0.0]),
@@ -43,6 +45,15 @@ def test_visiting_every_cell_is_exact_with_ties_and_odd_rows(spark):
     assert got == brute_force(points, (0, 20, 40), 5)
 
 
+def test_only_visited_cells_are_multiplied():
+    rng = np.random.default_rng(2)
+    vectors, cells, queries = rng.normal(size=(50, 4)), rng.integers(0, 6, 50), rng.normal(size=(3, 4))
+    visits = [np.array([0, 4]), np.array([5, 9]), np.array([], dtype=int)]
+    shard = Shard(np.arange(50), cells, vectors)
+    want = np.where([np.isin(cells, v)[shard.ids] for v in visits], queries @ vectors[shard.ids].T, -np.inf)
+    assert np.allclose(shard.scores(queries, visits), want)
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0, 2.0], "x")]])
 def test_nothing_to_find(spark, rows):
     assert nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect() == []

@@ -5,8 +5,9 @@ of a pair of centroids. A query walks the pairs with a heap, best summed score f
 the cells passed hold a given share of all vectors; the vectors in those cells are then
 ranked by their exact inner product.
 
-Vectors and queries are dealt into blocks of bounded size, and each pair of blocks is one
-task, so neither a common vector nor a crowded cell makes a task larger.
+Vectors lie in shards of bounded size in the order of their cells, and a crowded cell is
+spread over several. A shard is one task: it holds its vectors and streams the queries that
+visit one of its cells, so queries are only sent where they look and no vector is copied.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.llm.text_hashing import mixed
 from ticketlens.sources.storage import stored
 
-#: The most vectors and queries that a block holds on average.
-VECTORS, QUERIES = 16_384, 1_024
+#: The vectors that a shard holds on average, and the queries that it answers at once.
+VECTORS, QUERIES = 16_384, 512
 
 
 def codebook(points: np.ndarray, size: int, passes: int = 10, seed: int = 7) -> np.ndarray:
@@ -65,23 +67,37 @@ def cells_to_visit(left: np.ndarray, right: np.ndarray, counts: np.ndarray, want
     return cells
 
 
-def ranked(queries: np.ndarray, query_ids: np.ndarray, visits: list[np.ndarray], vectors: np.ndarray,
-           ids: np.ndarray, cells: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(query ids, vector ids, inner products) of each query's ``k`` best vectors in its cells, ties to smaller ids."""
-    for at in range(0, len(queries), 128):
-        visited = np.zeros((len(queries[at:at + 128]), cells.max() + 1), dtype=bool)
-        for row, own in zip(visited, visits[at:at + 128], strict=True):
-            row[own[own < len(row)]] = True
-        scores = np.where(visited[:, cells], queries[at:at + 128] @ vectors.T, -np.inf)
-        for i, score in enumerate(scores, start=at):
-            score[ids == query_ids[i]] = -np.inf
+class Shard:
+    """Some of the vectors, sorted by cell, so that a query is multiplied with its own cells only."""
+
+    def __init__(self, ids: np.ndarray, cells: np.ndarray, vectors: np.ndarray) -> None:
+        order = np.argsort(cells, kind="stable")
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.cells, starts = np.unique(cells[order], return_index=True)
+        self.bounds = np.append(starts, len(cells))
+
+    def scores(self, queries: np.ndarray, visits: list[np.ndarray]) -> np.ndarray:
+        """Inner products of queries and vectors; minus infinity where a query doesn't visit the vector's cell."""
+        visited = np.stack([np.isin(self.cells, own, assume_unique=True) for own in visits], axis=1)
+        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        for who, start, end in zip(visited, self.bounds[:-1], self.bounds[1:], strict=True):
+            who = np.flatnonzero(who)
+            scores[who, start:end] = queries[who] @ self.vectors[start:end].T
+        return scores
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, visits: list[np.ndarray], k: int) -> pd.DataFrame:
+        """Each query's ``k`` best vectors here, other than itself, ties to smaller ids."""
+        found = []
+        for query_id, query, score in zip(query_ids, queries, self.scores(queries, visits), strict=True):
+            score[self.ids == query_id] = -np.inf
             near = np.flatnonzero(score > -np.inf)
             if len(near) > k:  # equal vectors must score alike, which matrix products do not promise: keep near ties
                 least = np.partition(score, len(score) - k)[len(score) - k]
                 near = near[score[near] >= least - 1e-9 * (1 + abs(least))]
-            exact = (vectors[near] * queries[i]).sum(axis=1)
-            best = np.lexsort((ids[near], -exact))[:k]
-            yield np.full(len(best), query_ids[i]), ids[near][best], exact[best]
+            exact = (self.vectors[near] * query).sum(axis=1)
+            best = np.lexsort((self.ids[near], -exact))[:k]
+            found.append((np.full(len(best), query_id), self.ids[near][best], exact[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = 64, share: float = 0.5,
@@ -107,7 +123,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
             .where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("is_query").alias("is_query")))
     rows = stored(rows, "vectors")
     drawn = [np.asarray(r[0]) for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()]
-    result = "query_id long, vec_id long, score double"
     if not drawn:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = int(np.bincount([len(d) for d in drawn]).argmax())
@@ -124,31 +139,47 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, centroids
     counts = np.zeros(len(left) * len(right), dtype=np.int64)
     for cell, n in indexed.groupBy("cell").count().collect():  # at most centroids squared
         counts[cell] = n
-    total, counts = int(counts.sum()), counts.reshape(len(left), len(right))
-
-    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total, shards, ends = int(counts.sum()), math.ceil(counts.sum() / VECTORS), np.cumsum(counts)
+    first, last = (ends - counts) // VECTORS, np.maximum(ends - 1, 0) // VECTORS  # shards that hold a cell
+    grid = counts.reshape(len(left), len(right))
+
+    def visits(vector: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(shard, cells to visit there) for a query."""
+        own = np.sort(cells_to_visit(left @ vector[:half], right @ vector[half:], grid, max(share * total, k + 1)))
+        starts = np.searchsorted(last[own], np.arange(shards), "left")
+        stops = np.searchsorted(first[own], np.arange(shards), "right")
+        return ((shard, own[starts[shard]:stops[shard]]) for shard in np.flatnonzero(starts < stops))
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every vector once with its shard, and every query once for each shard that it visits."""
         for batch in batches:
-            own = np.stack(batch["embedding"])
-            scores = zip(own[:, :half] @ left.T, own[:, half:] @ right.T, strict=True)
-            yield batch.assign(cells=[cells_to_visit(a, b, counts, max(share * total, k + 1)) for a, b in scores])
-
-    def searched(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        found = ranked(np.stack(queries["embedding"]), queries["query_id"].to_numpy(), list(queries["cells"]),
-                       np.stack(block["embedding"]), block["vec_id"].to_numpy(), block["cell"].to_numpy(), k)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
-
-    queries = indexed.where("is_query")
-    shards, blocks = math.ceil(total / VECTORS), max(1, math.ceil(queries.count() / QUERIES))
-    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-    copied = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = (queries.select(F.col("vec_id").alias("query_id"), "embedding")
-             .repartition(max(1, min(shards * blocks * 4, blocks * QUERIES // 64)), "query_id")
-             .mapInPandas(routed, "query_id long, embedding array<double>, cells array<int>")
-             .withColumn("block", dealt("query_id", blocks)).withColumn("shard", copied(shards)))
-    held = (indexed.drop("is_query").withColumn("shard", dealt("vec_id", shards)).withColumn("block", copied(blocks)))
-    near = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInPandas(searched, result)
+            cell, spread = batch["cell"].to_numpy(), mixed(batch["vec_id"].to_numpy().astype(np.uint64))
+            place = (ends - counts)[cell] + (spread % counts[cell].astype(np.uint64)).astype(np.int64)
+            yield pd.DataFrame({"shard": place // VECTORS, "asks": False, "vec_id": batch["vec_id"],
+                                "embedding": batch["embedding"], "cells": list(cell[:, None])})
+            for vec_id, vector in batch.loc[batch["is_query"], ["vec_id", "embedding"]].itertuples(index=False):
+                yield pd.DataFrame([(shard, True, vec_id, vector, cells) for shard, cells in visits(vector)],
+                                   columns=["shard", "asks", "vec_id", "embedding", "cells"])
+
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nearest vectors of one shard, whose vectors come before its queries."""
+        held, shard = [], None
+        for batch in batches:
+            asked = batch[batch["asks"]]
+            if shard is None:
+                held.append(batch[~batch["asks"]])
+            if len(asked) and shard is None:
+                vectors = pd.concat(held)
+                if not len(vectors):
+                    return
+                shard = Shard(vectors["vec_id"].to_numpy(), np.concatenate(list(vectors["cells"])), np.stack(vectors["embedding"]))
+            for at in range(0, len(asked), QUERIES):
+                some = asked[at:at + QUERIES]
+                yield shard.nearest(some["vec_id"].to_numpy(), np.stack(some["embedding"]), list(some["cells"]), k)
+
+    near = (indexed.mapInPandas(dealt, "shard int, asks boolean, vec_id long, embedding array<double>, cells array<int>")
+            .repartitionById(shards, "shard").sortWithinPartitions("asks")
+            .mapInPandas(searched, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
