@@ -19,7 +19,7 @@ def hashed(*values):
 
 def plain_fingerprint(text):
     """The same fingerprint by dictionaries and loops."""
-    words = re.split(r"\s+", re.sub(r"(\S{16})(?=\S{48})", r"\1 ", text or "", flags=re.ASCII), flags=re.ASCII)
+    words = re.split(r"\s+", re.sub(r"(?=(\S{8})\S{56})\S", r"\1 ", text or "", flags=re.ASCII), flags=re.ASCII)
     kmers = [hashed(a, b) for a, b in zip(words, [*words[1:], None], strict=True)]
     chosen, seen, slots = set(sorted(set(kmers))[:128]), {}, {}
     for place, k in enumerate(k for k in kmers if k in chosen):
@@ -50,3 +50,12 @@ def test_likeness_falls_with_edits_and_with_moved_passages(spark):
     near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(
         likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
     assert near[0] == 1 and near[1] > near[3] > near[4] and near[2] < 1 and near[4] == 0
+
+
+def test_an_insertion_in_unspaced_text_leaves_most_slots(spark):
+    rng = random.Random(9)
+    text, other = ("".join(rng.choices("的一是不了在人有我他这中大来上国个到说们", k=3000)) for _ in range(2))
+    rows = [(text, "新" + text), (text, text[:1000] + "新" + text[1000:]), (text, other)]
+    near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").coalesce(1).select(
+        likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert min(near[:2]) > 0.8 and near[2] == 0

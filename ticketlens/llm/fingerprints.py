@@ -22,8 +22,9 @@ DIGITS = 8
 def fingerprint(text: Column) -> Column:
     """The fingerprint of ``text``: up to 32 slots of 8 hexadecimal digits; a null text counts as empty.
 
-    White space parts words, and stretches of 64 or more characters without any are cut
-    every 16 characters.
+    White space parts words. Where it is missing for 64 or more characters, as in Chinese or
+    encoded texts, every character begins a word of 8, so that an insertion only changes the
+    words around it.
     """
     def chosen(kmers: Column) -> Column:
         """The k-mers of least hash, with all their occurrences, in the order of the text."""
@@ -54,7 +55,7 @@ def fingerprint(text: Column) -> Column:
         return F.array_join(F.filter(F.transform(found, lambda e, i: F.when(
             (i == 0) | (slot(F.get(found, i - 1)) != slot(e)), written(e, i))), lambda s: s.isNotNull()), "")
 
-    cut = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\S{16})(?=\S{48})", "$1 ")
+    cut = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=(\S{8})\S{56})\S", "$1 ")
     kmers = let(F.split(cut, r"\s+"), lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
     return let(kmers, lambda k: let(chosen(k), lambda c: let(F.sort_array(numbered(c)), slots)))
 
