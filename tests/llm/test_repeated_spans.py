@@ -53,3 +53,29 @@ def test_odd_rows(spark):
     assert remove_repeated_spans(spark.createDataFrame([], SCHEMA)).collect() == []
     twice = spark.createDataFrame([(None, "x"), (None, "x")], "doc_id long, text string")
     assert [r["text"] for r in remove_repeated_spans(twice).collect()] == ["x", "x"]
+
+
+def without_repeats(texts, sentences=2, least_words=20):
+    """The same by loops, for texts given as lists of short sentences."""
+    seen, out = set(), []
+    for text in texts:
+        gone = set()
+        for start in range(len(text)):
+            end = start + sentences
+            while end <= len(text) and len(" ".join(text[start:end]).split()) < least_words:
+                end += 1
+            if end <= len(text):
+                run = tuple(text[start:end])
+                gone.update(range(start, end) if run in seen else [])
+                seen.add(run)
+        out.append(" ".join(s for i, s in enumerate(text) if i not in gone))
+    return out
+
+
+def test_matches_a_plain_version(spark):
+    rng = random.Random(11)
+    pool = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(1, 11))) + rng.choice(".!?,;") for _ in range(12)]
+    passages = [pool[i:i + n] for i in range(12) for n in range(1, 6)]
+    texts = [[s for passage in rng.choices(passages, k=rng.randint(0, 5)) for s in passage] for _ in range(60)]
+    got = cleaned(spark, list(enumerate(map(" ".join, texts))))
+    assert [got[i]["text"] for i in range(60)] == without_repeats(texts)

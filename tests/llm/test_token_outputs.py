@@ -1,3 +1,4 @@
+import math
 import os
 import random
 
@@ -70,6 +71,26 @@ def test_packing_keeps_every_id_and_fills_sequences(spark, monkeypatch):
     assert max(sizes) == 512 and sum(s < 512 for s in sizes) <= len(sizes) // 10
 
 
+def test_sequences_fill_with_the_best_unused_neighbours():
+    rng = random.Random(4)
+    docs = [[rng.randrange(40) for _ in range(rng.randint(1, 60))] for _ in range(50)]
+    have = [sum(term in d for d in docs) for term in range(40)]
+    idf, mean = [math.log(1 + (50 - n + 0.5) / (n + 0.5)) for n in have], sum(map(len, docs)) / 50
+
+    def score(seed, doc):
+        often = {term: docs[doc].count(term) for term in set(docs[seed])}
+        return sum(idf[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(docs[doc]) / mean)) for t, n in often.items())
+
+    index = packing.Bm25Index([np.array(d) for d in docs], np.array(idf), mean)
+    unused, seeds = set(range(50)), {}
+    for doc, start, _, sequence, _ in packing.filled(index, [len(d) for d in docs], 200):
+        if sequence in seeds and start == 0:
+            assert score(seeds[sequence], doc) >= max(score(seeds[sequence], d) for d in unused) - 1e-9
+        seeds.setdefault(sequence, doc)
+        unused.discard(doc)
+    assert not unused and len(seeds) == -(-sum(map(len, docs)) // 200)
+
+
 def test_similar_documents_share_a_sequence(spark):
     """Two subjects, made up for the test, in turn: sequences should not mix them."""
     data = [(i, " ".join(f"{'river' if i % 2 else 'engine'}{(i + j) % 7} water" for j in range(30)), 1, "x") for i in range(40)]

@@ -160,7 +160,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
         seen = np.zeros(terms, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                seen[np.unique(np.frombuffer(ids.as_buffer(), dtype=kind))] += 1
+                seen[np.frombuffer(ids.as_buffer(), dtype=kind)] += 1  # adds one for an id, however often it is listed
         own = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"term": own, "n": seen[own]})
 

@@ -76,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, least_words: int
     Every run of ``sentences`` or more consecutive sentences with at least ``least_words``
     words is compared with all runs of all documents, whatever its letter case and white
     space. Sentences covered by a run that is not the first of its kind, by doc_id and then
-    by place in the text, are cut out of ``text``; all other text stays as it is. All rows
+    by place in the text, are cut out of ``text``, and white space at the end of a text so
+    changed goes too; all other text stays as it is. All rows
     and columns are kept, with one more, removed_sentences (int), which replaces a column
     of that name. Null texts stay null; a text may become empty. Rows that share a doc_id
     count as one document; rows without doc_id are only compared with themselves.
