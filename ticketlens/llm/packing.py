@@ -42,6 +42,12 @@ def bm25(idf: np.ndarray, often: np.ndarray, length: np.ndarray | int, mean_leng
     return idf * often * (K1 + 1) / (often + K1 * (1 - B + B * length / mean_length))
 
 
+def distinct(ids: np.ndarray) -> np.ndarray:
+    """Each of ``ids`` once, in order. A stable sort of 16-bit ids is a radix sort."""
+    ordered = np.sort(ids, kind="stable")
+    return ordered[np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))]
+
+
 class Places:
     """Sort keys that bring similar documents together, however many there are."""
 
@@ -56,9 +62,9 @@ class Places:
 
     def of(self, ids: np.ndarray) -> bytes:
         """The key of a document: its most similar guides, then its least hashes."""
-        term = np.unique(ids)
-        near = np.argsort(-self.guides[term].sum(axis=0), kind="stable")[:NEAREST_GUIDES]
-        least = self.hashes[:, term].min(axis=1, initial=0xFFFFFFFF)
+        term = distinct(ids)
+        near = np.argsort(-(np.ones(len(term), dtype=np.float32) @ self.guides.take(term, axis=0)), kind="stable")[:NEAREST_GUIDES]
+        least = self.hashes.take(term, axis=1).min(axis=1, initial=0xFFFFFFFF)
         return near.astype(np.uint8).tobytes() + least.astype(">u4").tobytes()
 
 
@@ -81,14 +87,11 @@ class Bm25Index:
     """Inverted lists of one shard's documents, each given by its ids."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> None:
-        found = [np.unique(d, return_counts=True) for d in docs]
-        self.terms = [t for t, _ in found]
-        sizes = [len(t) for t in self.terms]
-        term, often = np.concatenate(self.terms), np.concatenate([n for _, n in found]).astype(float)
-        length = np.repeat([len(d) for d in docs], sizes)
-        weight = bm25(idf[term], often, length, mean_length)
-        order = np.argsort(term, kind="stable")
-        self.doc, self.weight = np.repeat(np.arange(len(docs)), sizes)[order], weight[order]
+        length, self.docs = np.array([len(d) for d in docs]), docs
+        entries = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), length)
+        entries, often = np.unique(entries, return_counts=True)  # by term, then by document
+        term, self.doc = np.divmod(entries, len(docs))
+        self.weight = bm25(idf[term], often, length[self.doc], mean_length)
         self.begin = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(idf)))])
 
     def forget(self, used: np.ndarray) -> None:
@@ -99,10 +102,11 @@ class Bm25Index:
 
     def scores(self, doc: int) -> np.ndarray:
         """The BM25 score of every document for the terms of one."""
-        begin, end = self.begin[self.terms[doc]], self.begin[self.terms[doc] + 1]
+        term = distinct(self.docs[doc]).astype(np.int64)
+        begin, end = self.begin[term], self.begin[term + 1]
         skipped = begin - np.concatenate([[0], np.cumsum(end - begin)[:-1]])
         listed = np.arange((end - begin).sum()) + np.repeat(skipped, end - begin)
-        return np.bincount(self.doc[listed], self.weight[listed], minlength=len(self.terms))
+        return np.bincount(self.doc[listed], self.weight[listed], minlength=len(self.docs))
 
 
 def filled(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int, int]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from array import array
 from functools import cache
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Distinct words whose ids a worker keeps before it starts anew, and the longest that it keeps.
 KEPT_WORDS, LONGEST_KEPT = 1_000_000, 64
-ENDS = ".,;:!?"
+#: Marks that never merge with the letters before them.
+ENDS = string.punctuation
 
 
 class ByteLetters(dict):
@@ -58,7 +60,7 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known = WordIds(self.tokenizer)
-        probe = "Ab a1,b <x>. ab's\n Word, AND?! strengths; École."
+        probe = f"Ab a1,b <x>. ab's\n Word, AND?! strengths; École. Das&&& 'a' {' '.join('ab' + mark for mark in ENDS)}"
         if self.ids(probe).tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path}: this tokenizer does not encode lower-cased words on their own")
 
