@@ -190,3 +190,12 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * 1024 ** 4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_forest_rows_are_dealt_to_all_cores(spark):
+    from ticketlens.operators.models import dealt_to_cores
+
+    rows, cores = spark.range(100).coalesce(1), spark.sparkContext.defaultParallelism
+    shares = dealt_to_cores(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == cores and sum(r["count"] for r in shares) == 100
+    assert dealt_to_cores(rows, task_rows=10).rdd.getNumPartitions() * 10 >= 100
