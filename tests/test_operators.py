@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ticketlens.functions import cleaned_zip, is_bad_zip, outcome
@@ -199,3 +200,16 @@ def test_forest_rows_are_dealt_to_all_cores(spark):
     shares = dealt_to_cores(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(shares) == cores and sum(r["count"] for r in shares) == 100
     assert dealt_to_cores(rows, task_rows=10).rdd.getNumPartitions() * 10 >= 100
+
+
+def test_groups_of_near_cells_are_not_put_into_one_task(spark):
+    from ticketlens.operators.cells import search_cells
+
+    rows = lambda: spark.range(64).select("id", (F.col("id") % 16).cast("int").alias("cell"))
+
+    def pairs(points, asking):
+        return pd.DataFrame({"n": [len(points) * len(asking)]})
+
+    found = search_cells(rows(), rows(), pairs, "n long", block_rows=1000).select("n", F.spark_partition_id().alias("task")).collect()
+    assert [r["n"] for r in found] == [16] * 16  # 4 rows of each side in 16 cells
+    assert len({r["task"] for r in found}) > 4

@@ -73,10 +73,12 @@ def search_cells(points: DataFrame, asking: DataFrame, search: Callable[[pd.Data
     """What ``search`` finds for the rows of ``asking`` among the ``points`` of the same ``cell``.
 
     It gets at most about ``block_rows`` rows of either side at once: a crowded cell is dealt into
-    parts on either side, and each pair of parts is a group of its own.
+    parts on either side, and each pair of parts is a group of its own. There are as many partitions as
+    groups: the rows of a group are few bytes but much work, so groups must not be put together by size.
     """
     parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
     split = parts(points, "point_parts").join(parts(asking, "asking_parts"), "cell")
+    groups = split.agg(F.sum(F.col("point_parts") * F.col("asking_parts"))).first()[0] or 1
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (rows.join(split, "cell")
@@ -86,5 +88,5 @@ def search_cells(points: DataFrame, asking: DataFrame, search: Callable[[pd.Data
 
     group = ["cell", "point_part", "asking_part"]
     found = lambda _, own, others: search(own, others)
-    return (dealt(points, "point", "asking").groupBy(*group).cogroup(dealt(asking, "asking", "point").groupBy(*group))
-            .applyInPandas(found, schema))
+    grouped = lambda rows: rows.repartition(groups, *group).groupBy(*group)
+    return grouped(dealt(points, "point", "asking")).cogroup(grouped(dealt(asking, "asking", "point"))).applyInPandas(found, schema)
