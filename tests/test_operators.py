@@ -213,3 +213,15 @@ def test_groups_of_near_cells_are_not_put_into_one_task(spark):
     found = search_cells(rows(), rows(), pairs, "n long", block_rows=1000).select("n", F.spark_partition_id().alias("task")).collect()
     assert [r["n"] for r in found] == [16] * 16  # 4 rows of each side in 16 cells
     assert len({r["task"] for r in found}) > 4
+
+
+def test_copies_for_many_cells_are_handed_on_in_small_batches():
+    from ticketlens.operators import knn
+    from ticketlens.operators.cells import Cells
+
+    points = np.random.default_rng(3).normal(size=(2000, 2))
+    cells = Cells(points, 32)
+    rows = pd.DataFrame({"key": [str(i) for i in range(2000)], "features": list(points), "cell": cells.of(points), "reach": np.inf})
+    copies = list(knn._in_other_cells(cells)(iter([rows])))
+    assert sum(map(len, copies)) == 2000 * (cells.number - 1)
+    assert max(map(len, copies)) <= knn.COPIED

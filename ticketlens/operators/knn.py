@@ -25,6 +25,10 @@ from ticketlens.sources.storage import checkpointed
 
 #: Training rows of the sample that the cells are cut by, per cell.
 SAMPLED = 32
+#: Copies of test rows that are handed on at once, however many cells there are.
+COPIED = 10_000
+#: Distances held at once: few enough for a core's cache.
+DISTANCES = 1 << 18
 CANDIDATE_SCHEMA = "test_key string, train_key string, distance double, train_label int"
 
 
@@ -39,9 +43,9 @@ def _nearest_in_block(k: int, chunk: int):
         x_all = np.vstack(test["features"].to_numpy()).astype(np.float64)
         test_keys = test["key"].to_numpy()
         take = min(k, len(train))
-        out = []
-        for start in range(0, len(test), chunk):
-            d2 = _squared_distances(x_all[start:start + chunk], y)
+        out, step = [], max(1, min(chunk, DISTANCES // len(train)))
+        for start in range(0, len(test), step):
+            d2 = _squared_distances(x_all[start:start + step], y)
             kth = np.partition(d2, take - 1, axis=1)[:, take - 1:take]
             below = d2 < kth
             need = take - below.sum(axis=1, keepdims=True)
@@ -84,7 +88,10 @@ def _in_other_cells(cells: Cells):
                 reach = pdf["reach"].fillna(np.inf).to_numpy() * (1 + slack) + slack
                 row, cell = cells.within(np.vstack(pdf["features"].to_numpy()), reach * reach)
                 other = cell != pdf["cell"].to_numpy()[row]
-                yield pdf.iloc[row[other]][["key", "features"]].assign(cell=cell[other])
+                row, cell = row[other], cell[other]
+                for start in range(0, len(row), COPIED):
+                    part = slice(start, start + COPIED)
+                    yield pdf.iloc[row[part]][["key", "features"]].assign(cell=cell[part])
     return run
 
 
@@ -116,7 +123,7 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     those vote, one vote each; otherwise each votes 1/distance. The class with the
     largest total wins, ties to the lower label. Without training rows, predictions are
     null. ``block_rows`` bounds the rows of each side in one task and ``chunk`` the test rows
-    whose distances are held at once (chunk x block_rows doubles, about 50 MB by default).
+    whose distances are held at once, which are fewer where there are many training rows.
     There are ``cells`` cells, by default the cube root of the number of training rows: more
     of them skip more rows, but copy test rows that reach far more often. The driver reads
     only the sample that the cells are cut by.
