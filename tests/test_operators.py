@@ -196,10 +196,10 @@ def test_cluster_conf_sizes_partitions():
 def test_forest_rows_are_dealt_to_all_cores(spark):
     from ticketlens.operators.models import dealt_to_cores
 
-    rows, cores = spark.range(100).coalesce(1), spark.sparkContext.defaultParallelism
+    rows, cores = spark.range(20_000).coalesce(1), spark.sparkContext.defaultParallelism
     shares = dealt_to_cores(rows).groupBy(F.spark_partition_id()).count().collect()
-    assert len(shares) == cores and sum(r["count"] for r in shares) == 100
-    assert dealt_to_cores(rows, task_rows=10).rdd.getNumPartitions() * 10 >= 100
+    assert len(shares) == cores and sum(r["count"] for r in shares) == 20_000
+    assert dealt_to_cores(rows, task_rows=1000).rdd.getNumPartitions() * 1000 >= 20_000
 
 
 def test_groups_of_near_cells_are_not_put_into_one_task(spark):
