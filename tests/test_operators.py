@@ -238,3 +238,14 @@ def test_only_rows_that_may_have_copies_move_when_copies_are_removed(spark):
 def test_copies_are_removed_when_all_numbers_share_a_group(spark):
     rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("1", "a"), ("3", None), ("3", None)], "ticket_number string, queue string")
     assert sorted(without_copies(rows, groups=1).collect()) == [("1", "a"), ("2", "b"), ("3", None)]
+
+
+def test_rows_beyond_the_bound_of_a_search_are_not_handed_on():
+    from ticketlens.operators.knn import _nearest_in_block
+
+    line = lambda places, **more: pd.DataFrame({"key": [str(p) for p in places], "features": [[float(p), 1e3] for p in places], **more})
+    train = line([4, 2, 0, 1, 3, -1], label=1)
+    search = _nearest_in_block(5, 128)
+    assert search(train, line([0], reach=2.0))["train_key"].tolist() == ["0", "-1", "1", "2"]
+    assert search(train, line([0], reach=np.nan))["train_key"].tolist() == ["0", "-1", "1", "2", "3"]  # without a bound
+    assert search(train, line([0, 9], reach=[0.0, 1.0]))["train_key"].tolist() == ["0"]

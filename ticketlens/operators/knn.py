@@ -5,9 +5,9 @@ k-th distance found there bounds the rest of its search: it visits another cell
 cell lies no farther away, which keeps the result exact.
 
 Cells and the test rows that visit them are dealt into co-groups that hold at most about
-``block_rows`` rows of each side, whatever the skew. A task computes their distances with
-NumPy in chunks and emits only each test row's k best candidates, so no pair of rows is ever
-a Spark row. A window over each test row's candidates keeps the overall k nearest, and a
+``block_rows`` rows of each side, whatever the skew. A task takes rough distances from matrix
+products in chunks, computes those exactly that may be among the k lowest, and emits only each test
+row's k best candidates within its bound, so no pair of rows is ever a Spark row. A window over each test row's candidates keeps the overall k nearest, and a
 grouped vote decides the class.
 """
 
@@ -29,6 +29,8 @@ SAMPLED = 32
 COPIED = 10_000
 #: Distances held at once: few enough for a core's cache.
 DISTANCES = 1 << 18
+#: Above the rounding error of a squared distance taken from a product, as a share of the squared lengths.
+ROUNDING = 1e-12
 CANDIDATE_SCHEMA = "test_key string, train_key string, distance double, train_label int"
 
 
@@ -40,22 +42,29 @@ def _nearest_in_block(k: int, chunk: int):
         y = np.vstack(train["features"].to_numpy()).astype(np.float64)
         labels = train["label"].to_numpy()
         keys = train["key"].to_numpy()
-        x_all = np.vstack(test["features"].to_numpy()).astype(np.float64)
+        x = np.vstack(test["features"].to_numpy()).astype(np.float64)
         test_keys = test["key"].to_numpy()
+        reach = test["reach"].fillna(np.inf).to_numpy() if "reach" in test else np.full(len(x), np.inf)
         take = min(k, len(train))
+        # A product gives every squared distance less x2, up to rounding; those that may count are then summed exactly.
+        x2, y2 = (x * x).sum(axis=1), (y * y).sum(axis=1)
+        left, right = np.column_stack([x, np.ones(len(x))]), np.vstack([-2 * y.T, y2])
+        limit, slack = reach * reach - x2, ROUNDING * (x2 + np.fmax.reduce(y2))
         out, step = [], max(1, min(chunk, DISTANCES // len(train)))
-        for start in range(0, len(test), step):
-            d2 = _squared_distances(x_all[start:start + step], y)
-            kth = np.partition(d2, take - 1, axis=1)[:, take - 1:take]
-            below = d2 < kth
-            need = take - below.sum(axis=1, keepdims=True)
-            ties = d2 == kth
-            chosen = below | (ties & (np.cumsum(ties, axis=1) <= need))  # ties: lowest training key first
-            rows, cols = np.nonzero(chosen)
+        for start in range(0, len(x), step):
+            part = slice(start, start + step)
+            rough, most = left[part] @ right, limit[part]
+            if np.isinf(most).any():
+                most = np.minimum(most, np.partition(rough, take - 1, axis=1)[:, take - 1])
+            rows, cols = np.nonzero(rough <= (most + slack[part])[:, None])
+            d2 = _squared_distances(x[start + rows], y[cols])
+            order = np.lexsort((cols, d2, rows))  # ties: lowest training key first
+            order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < take]
+            rows, cols = rows[order], cols[order]
             out.append(pd.DataFrame({
                 "test_key": test_keys[start + rows],
                 "train_key": keys[cols],
-                "distance": np.sqrt(d2[rows, cols]),
+                "distance": np.sqrt(d2[order]),
                 "train_label": labels[cols].astype(np.int32),
             }))
         return pd.concat(out, ignore_index=True)
@@ -63,9 +72,10 @@ def _nearest_in_block(k: int, chunk: int):
 
 
 def _squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    d2 = np.zeros((len(x), len(y)))
+    """Between each row of ``x`` and the same row of ``y``."""
+    d2 = np.zeros(len(x))
     for j in range(y.shape[1]):  # summed feature by feature, in order
-        gap = x[:, j:j + 1] - y[None, :, j]
+        gap = x[:, j] - y[:, j]
         d2 += gap * gap
     return d2
 
@@ -91,7 +101,7 @@ def _in_other_cells(cells: Cells):
                 row, cell = row[other], cell[other]
                 for start in range(0, len(row), COPIED):
                     part = slice(start, start + COPIED)
-                    yield pdf.iloc[row[part]][["key", "features"]].assign(cell=cell[part])
+                    yield pdf.iloc[row[part]][["key", "features", "reach"]].assign(cell=cell[part])
     return run
 
 
@@ -144,5 +154,5 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     by_distance = Window.partitionBy("test_key").orderBy("distance")
     reach = (first.withColumn("_r", F.row_number().over(by_distance)).where(F.col("_r") == k)
              .select(F.col("test_key").alias("key"), F.col("distance").alias("reach")))
-    others = checkpointed(own.join(reach, "key", "left").mapInPandas(_in_other_cells(tree), "key string, features array<double>, cell int"))
+    others = checkpointed(own.join(reach, "key", "left").mapInPandas(_in_other_cells(tree), "key string, features array<double>, reach double, cell int"))
     return _vote(first.union(search_cells(placed, others, search, CANDIDATE_SCHEMA, block_rows)), test, k, key)
