@@ -1,9 +1,12 @@
 """Reports over a handful of tickets whose results are worked out by hand."""
 
+from decimal import Decimal
+
 import pytest
 
 from ticketlens.operators import dashboard
 from ticketlens.plans import ticket_reports as tr
+from ticketlens.plans.shared_tickets import ticket_rows
 
 
 def rows(df):
@@ -77,3 +80,11 @@ def test_rate_trend_covers_listed_years_with_tickets(spark, extract):
     measures = spark.createDataFrame([("Unpaid Rate", 1), ("Payment Rate", 2), ("Dismissed Rate", 3)], "measure string, position int")
     assert sorted(rows(dashboard.yearly_rate_trend(sample, years, measures)), key=lambda r: r[2]) == [
         (2010, "Unpaid Rate", 1, 0.25), (2010, "Payment Rate", 2, 0.5), (2010, "Dismissed Rate", 3, 0.25)]
+
+
+def test_out_of_state_fines_count_each_ticket_once_however_it_is_stored(spark, tickets):
+    base = tickets(ticket_number=["1", "1", "2", "3"], year=[2011, 2011, 2010, 2011], ticket_queue=["Notice"] * 4,
+                   license_plate_state=["WI", "WI", "WI", "IL"], fine_level2_amount=[Decimal(30)] * 2 + [Decimal(50), Decimal(90)])
+    found = tr.out_of_state_unpaid_by_year(spark, base).orderBy("year").collect()
+    assert found == [(2010, 1, Decimal(50), 1.0), (2011, 1, Decimal(30), 0.25)]
+    assert not any("year=" in file for file in ticket_rows(spark, base).inputFiles())  # rows are not sorted into years first
