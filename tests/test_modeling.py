@@ -117,3 +117,18 @@ def test_knn_with_ties_repeated_rows_and_no_training_rows(spark):
     assert pred == {"same": 1, "between": 0, "far": 2}
     none = knn_classify(train.limit(0), test, k=2).collect()
     assert len(none) == 3 and all(r["predicted"] is None for r in none)
+
+
+def test_linear_classifiers_do_not_go_over_many_small_partitions(spark, monkeypatch):
+    from pyspark.ml.classification import LinearSVC
+
+    from ticketlens.operators.models import linear_svm
+
+    fit, partitions = LinearSVC.fit, []
+    monkeypatch.setattr(LinearSVC, "fit", lambda self, data: partitions.append(data.rdd.getNumPartitions()) or fit(self, data))
+    label = (F.col("id") % 3).cast("int")
+    rows = spark.range(0, 12_000, 1, 50).select(F.col("id").cast("string").alias("ticket_number"), label.alias("label"), F.lit(1.0).alias("weight"),
+                                                F.array(*[(label == c).cast("double") for c in range(3)]).alias("features"))
+    wrong = linear_svm(rows, rows, max_iter=5).where("actual <> predicted").count()
+    assert wrong == 0 and len(partitions) == 3
+    assert max(partitions) <= spark.sparkContext.defaultParallelism
